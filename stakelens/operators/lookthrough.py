@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakelens.operators.skew import SkewPolicy, hot_keys, salted_join
-from stakelens.session import cut_lineage
+from stakelens.session import cut_lineage, materialize
 
 DEFAULT_HOPS = 5
 DEFAULT_SKEW = SkewPolicy()
@@ -40,11 +40,11 @@ class _Propagator:
     """Joins edges ``v -> d`` with a relation keyed by ``d``, spreading hub companies."""
 
     def __init__(self, edges: DataFrame, skew: SkewPolicy | None, checkpoint_every: int | None):
-        self.edges = edges.select("src", "dst", "ratio")
+        self.edges = materialize(edges.select("src", "dst", "ratio"))
         self.skew = skew
         self.checkpoint_every = checkpoint_every
         # Companies held by very many holders (in-degree hubs) are the hot join keys.
-        self.hubs = hot_keys(self.edges, "dst", skew) if skew is not None else None
+        self.hubs = hot_keys(self.edges, "dst", skew) if skew is not None else []
 
     def extend(self, rel: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
         """For each edge ``owner -> via`` and row ``(via, target)`` of ``rel``:
@@ -53,11 +53,8 @@ class _Propagator:
                                  F.col("ratio").alias("_edge_ratio"))
         right = rel.select(F.col("owner").alias("_from"), "target",
                            F.col("ratio").alias("_rel_ratio"), *carry)
-        if self.skew is None:
-            joined = left.join(right, left["via"] == right["_from"])
-        else:
-            joined = salted_join(left, right, "via", "_from", hot=self.hubs,
-                                 policy=self.skew, spread=["owner"])
+        joined = salted_join(left, right, "via", "_from", hot=self.hubs,
+                             policy=self.skew or DEFAULT_SKEW, spread=["owner"])
         return joined.select("owner", "via", "target",
                              (F.col("_edge_ratio") * F.col("_rel_ratio")).alias("ratio"), *carry)
 
@@ -212,7 +209,7 @@ def cyclic_core(edges: DataFrame, rounds: int = 2) -> DataFrame:
     itself, so dropping other edges (repeatedly) loses no closed walk. Persons,
     which are never held, drop out in the first round.
     """
-    core = edges
+    core = materialize(edges.select("src", "dst", "ratio"))
     for _ in range(rounds):
         holders = core.select(F.col("dst").alias("src")).distinct()
         holding = core.select(F.col("src").alias("dst")).distinct()
@@ -242,18 +239,16 @@ def holding_walks(edges: DataFrame, max_hops: int = DEFAULT_HOPS, *,
     shallow depths on large graphs.
     """
     _check_hops(max_hops)
+    edges = materialize(edges.select("src", "dst", "ratio"))
     e = edges.select(F.col("src").alias("_from"), F.col("dst").alias("_to"),
                      F.col("ratio").alias("_edge_ratio"))
-    hubs = hot_keys(edges, "dst", skew) if skew is not None else None
+    hubs = hot_keys(edges, "dst", skew) if skew is not None else []
     walk = edges.select(F.col("src").alias("owner"), F.array(F.col("dst")).alias("path"),
                         F.col("dst").alias("last"), F.col("ratio"))
     walks = [walk]
     for _ in range(2, max_hops + 1):
-        if skew is None:
-            joined = walk.join(e, walk["last"] == e["_from"])
-        else:
-            joined = salted_join(walk, e, "last", "_from", hot=hubs, policy=skew,
-                                 spread=["owner", "path"])
+        joined = salted_join(walk, e, "last", "_from", hot=hubs, policy=skew or DEFAULT_SKEW,
+                             spread=["owner", "path"])
         walk = joined.select("owner", F.concat("path", F.array("_to")).alias("path"),
                              F.col("_to").alias("last"),
                              (F.col("ratio") * F.col("_edge_ratio")).alias("ratio"))

@@ -4,9 +4,10 @@ In shareholding data one listed company can be held by a tenth or more of all
 person holders. Hash-partitioning on the held company would send all of those
 rows to one task. ``salted_join`` spreads the rows of such keys over several
 sub-keys and copies the matching rows of the other side once per sub-key.
-Keys are picked from the data at run time and the list is capped, so the
-broadcast of the list has a fixed size bound; keys beyond the cap still join
-exactly, just without spreading (AQE's skew-join split remains as a backstop).
+Keys are picked from the data at run time and the list is capped, so what
+reaches the driver and the join expressions has a fixed size bound; keys
+beyond the cap still join exactly, just without spreading (AQE's skew-join
+split remains as a backstop). When no key is hot the join is left as is.
 """
 
 from __future__ import annotations
@@ -37,45 +38,38 @@ class SkewPolicy:
             raise ValueError("skew policy values must be positive")
 
 
-def hot_keys(df: DataFrame, key: str, policy: SkewPolicy) -> DataFrame:
+def hot_keys(df: DataFrame, key: str, policy: SkewPolicy) -> list:
     """The heaviest keys of ``df[key]`` with at least ``policy.min_rows`` rows.
 
-    Counting combines map-side, and at most ``policy.max_keys`` keys come
-    back, as one column ``_hot_key``.
+    One aggregate (combined map-side) whose result is capped at
+    ``policy.max_keys`` values, so the list brought to the driver and shipped
+    inside the join expressions has a fixed size bound.
     """
     counts = df.groupBy(F.col(key).alias(HOT_KEY)).agg(F.count(F.lit(1)).alias("_rows"))
-    return (counts.where(F.col("_rows") >= policy.min_rows)
-            .orderBy(F.desc("_rows"), HOT_KEY)
-            .limit(policy.max_keys)
-            .select(HOT_KEY))
+    top = (counts.where(F.col("_rows") >= policy.min_rows)
+           .orderBy(F.desc("_rows"), HOT_KEY)
+           .limit(policy.max_keys)
+           .collect())
+    return [r[HOT_KEY] for r in top]
 
 
 def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str, *,
-                hot: DataFrame | None, policy: SkewPolicy, spread: list[str]) -> DataFrame:
+                hot: list, policy: SkewPolicy, spread: list[str]) -> DataFrame:
     """Inner join ``big[big_key] == small[small_key]``, spreading hot keys of ``big``.
 
-    ``hot`` lists hot keys (column ``_hot_key``, bounded by ``policy.max_keys``).
-    A hot key's rows of ``big`` get a sub-key from a hash of the ``spread``
-    columns (deterministic, so a recomputed task after a lost executor makes
-    the same choice); its rows of ``small`` are copied for every sub-key.
-    Every matching pair is produced exactly once. Column names of the two
-    sides must not overlap.
+    ``hot`` lists hot key values (at most ``policy.max_keys``; see
+    ``hot_keys``). A hot key's rows of ``big`` get a sub-key from a hash of
+    the ``spread`` columns (deterministic, so a recomputed task after a lost
+    executor makes the same choice); its rows of ``small`` are copied for
+    every sub-key. Every matching pair is produced exactly once. Without hot
+    keys this is the plain join. Column names of the two sides must not overlap.
     """
-    if hot is None or policy.buckets == 1:
+    if not hot or policy.buckets == 1:
         return big.join(small, big[big_key] == small[small_key])
-    flags = F.broadcast(hot.select(HOT_KEY, F.lit(True).alias("_is_hot")))
-
-    def mark(df: DataFrame, key: str) -> DataFrame:
-        return df.join(flags, df[key] == flags[HOT_KEY], "left").drop(HOT_KEY)
-
-    hot_big = F.col("_is_hot").isNotNull()
     sub_key: Column = F.pmod(F.xxhash64(*spread), F.lit(policy.buckets)).cast("int")
-    big_s = (mark(big, big_key)
-             .withColumn("_big_salt", F.when(hot_big, sub_key).otherwise(F.lit(0)))
-             .drop("_is_hot"))
-    copies = F.when(hot_big, F.sequence(F.lit(0), F.lit(policy.buckets - 1))).otherwise(F.array(F.lit(0)))
-    small_s = (mark(small, small_key)
-               .withColumn("_small_salt", F.explode(copies))
-               .drop("_is_hot"))
+    big_s = big.withColumn("_big_salt", F.when(F.col(big_key).isin(hot), sub_key).otherwise(F.lit(0)))
+    copies = (F.when(F.col(small_key).isin(hot), F.sequence(F.lit(0), F.lit(policy.buckets - 1)))
+              .otherwise(F.array(F.lit(0))))
+    small_s = small.withColumn("_small_salt", F.explode(copies))
     cond = (big_s[big_key] == small_s[small_key]) & (big_s["_big_salt"] == small_s["_small_salt"])
     return big_s.join(small_s, cond).drop("_big_salt", "_small_salt")

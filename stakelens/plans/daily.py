@@ -16,19 +16,22 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stakelens.functions.days import strict_day
 from stakelens.functions.ratio import ratio_text_is_malformed
 from stakelens.operators.edges import graph_vertices, parse_edges, resolve_parallel_edges, union_edges
 from stakelens.operators.lookthrough import DEFAULT_HOPS, look_through
-from stakelens.operators.nesting import attach_to_vertices, flatten_nested, nest_holdings
+from stakelens.operators.nesting import NESTED_TYPE, attach_to_vertices, flatten_nested, nest_holdings
 from stakelens.operators.tables import save_snapshot, table_property
+from stakelens.session import materialize, release
 from stakelens.sources.holdings import scan_edges, tagged_union
 
 log = logging.getLogger(__name__)
 
 SNAPSHOT_PREFIX = "own_snapshot"
 FINGERPRINT_KEY = "stakelens.input_fingerprint"
+SNAPSHOT_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("values", NESTED_TYPE)])
 
 
 def day_edges(person: DataFrame, company: DataFrame, day: str, *,
@@ -156,24 +159,37 @@ def run_requests(spark: SparkSession, requests: DataFrame, person: DataFrame, co
     Status is ``rejected`` for invalid arguments, ``failed`` when the day has
     malformed ratio text (or the job fails), else ``written``. Every accepted
     request rewrites ``<prefix>_<day>``, so the table ends as the last run's.
+    A day's snapshot is computed once per call and kept for repeated requests;
+    a day without any rows is written as an empty table without planning.
     """
     checked = validate_requests(requests).select("request_id", "requested_ms", "day").collect()
     fingerprints = day_fingerprints(person, company)
+    computed: dict[str, DataFrame] = {}
     outcome: list[tuple[int, str | None, str]] = []
-    for r in sorted(checked, key=lambda r: (r["requested_ms"], r["request_id"])):
-        day = r["day"]
-        if day is None:
-            outcome.append((r["request_id"], None, "rejected"))
-            continue
-        fingerprint, malformed = fingerprints.get(day, ("0:None", 0))
-        if malformed:
-            outcome.append((r["request_id"], day, "failed"))
-            continue
-        try:
-            run_snapshot(spark, person, company, day, prefix=prefix, max_hops=max_hops,
-                         fingerprint=fingerprint)
-            outcome.append((r["request_id"], day, "written"))
-        except Exception as exc:  # reported as the request's outcome
-            log.warning("request %s for %s failed: %s", r["request_id"], day, exc)
-            outcome.append((r["request_id"], day, "failed"))
+    try:
+        for r in sorted(checked, key=lambda r: (r["requested_ms"], r["request_id"])):
+            day = r["day"]
+            if day is None:
+                outcome.append((r["request_id"], None, "rejected"))
+                continue
+            fingerprint, malformed = fingerprints.get(day, (None, 0))
+            if malformed:
+                outcome.append((r["request_id"], day, "failed"))
+                continue
+            try:
+                if day not in computed:
+                    if fingerprint is None:
+                        snapshot = spark.createDataFrame([], SNAPSHOT_SCHEMA)
+                    else:
+                        snapshot = materialize(ownership_snapshot(person, company, day, max_hops=max_hops))
+                    computed[day] = snapshot
+                props = {FINGERPRINT_KEY: f"{fingerprint}/hops={max_hops}"} if fingerprint else None
+                save_snapshot(computed[day], prefix, day, properties=props)
+                outcome.append((r["request_id"], day, "written"))
+            except Exception as exc:  # reported as the request's outcome
+                log.warning("request %s for %s failed: %s", r["request_id"], day, exc)
+                outcome.append((r["request_id"], day, "failed"))
+    finally:
+        for snapshot in computed.values():
+            release(snapshot)
     return spark.createDataFrame(outcome, "request_id bigint, day string, status string")

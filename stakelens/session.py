@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -49,3 +50,19 @@ def shared_folder(spark: SparkSession, *parts: str, unique: bool = False) -> str
     if unique:
         path = os.path.join(path, uuid.uuid4().hex)
     return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Keeps ``df`` once computed (memory, spilling to disk) for plans that read it many times.
+
+    Iterative plans join the same edge set in every round; without this each
+    branch would scan and resolve the edges again. Cached blocks lost with an
+    executor are recomputed from lineage. Call ``release`` when done.
+    """
+    if df.storageLevel == StorageLevel.NONE:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    return df
+
+
+def release(df: DataFrame) -> None:
+    df.unpersist(blocking=False)

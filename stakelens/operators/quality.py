@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from stakelens.functions.days import days_between, epoch_ms_to_day
+from stakelens.functions.days import days_after_key, epoch_ms_to_day
 from stakelens.functions.ratio import parse_ratio, ratio_text_is_malformed
 
 MALFORMED_RATIO = "malformed_ratio"
@@ -46,8 +46,8 @@ def late_rows(tagged: DataFrame, tz: str = "UTC") -> DataFrame:
     These are late corrections written into an old partition. ``days_late``
     counts calendar days from ``dt`` to the modification day.
     """
-    rows = with_modified_day(tagged, tz).withColumn("days_late", days_between("modified_day", "dt"))
-    return (rows.where(F.col("days_late") >= 1)
+    rows = tagged.withColumn("days_late", days_after_key("gmt_modified", "dt", tz))
+    return (with_modified_day(rows.where(F.col("days_late") >= 1), tz)
             .select("kind", "dt", "srcid", "dstid", "stock_ratio", "gmt_modified",
                     "modified_day", F.col("days_late").cast("int").alias("days_late")))
 
@@ -72,7 +72,7 @@ def partition_health(tagged: DataFrame, tz: str = "UTC") -> DataFrame:
         F.when(F.col("stock_ratio").isNull(), 1).otherwise(0).alias("_null_ratio"),
         F.when(ratio_text_is_malformed("stock_ratio"), 1).otherwise(0).alias("_malformed"),
         F.when(_null_id(), 1).otherwise(0).alias("_null_id"),
-        F.when(days_between(epoch_ms_to_day("gmt_modified", tz), "dt") >= 1, 1).otherwise(0).alias("_late"),
+        F.when(days_after_key("gmt_modified", "dt", tz) >= 1, 1).otherwise(0).alias("_late"),
     )
     distinct_rows = flagged.groupBy(*flagged.columns).agg(F.count(F.lit(1)).alias("_copies"))
     per_day = distinct_rows.groupBy("kind", "dt").agg(

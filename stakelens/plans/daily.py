@@ -59,14 +59,30 @@ def run_snapshot(spark: SparkSession, person: DataFrame, company: DataFrame, day
                  fingerprint: str | None = None) -> str:
     """Computes and writes ``<prefix>_<day>``, replacing an earlier table; returns its name.
 
-    ``fingerprint`` (of the day's input) is stored on the table once the data
-    is written, so a later run can tell a complete, current table.
+    ``fingerprint`` (of the day's input, from ``day_fingerprints``, which also
+    screens for malformed text) is stored on the table once the data is
+    written, so a later run can tell a complete, current table. Without it
+    the day is screened here first.
     """
+    if fingerprint is None:
+        malformed = malformed_rows_on(person, company, day)
+        if malformed:
+            raise ValueError(f"{malformed} row(s) of {day} have malformed ratio text; nothing written")
     snapshot = ownership_snapshot(person, company, day, max_hops=max_hops)
     props = {FINGERPRINT_KEY: f"{fingerprint}/hops={max_hops}"} if fingerprint else None
     return save_snapshot(snapshot, prefix, day, properties=props)
 
 
+def malformed_rows_on(person: DataFrame, company: DataFrame, day: str) -> int:
+    """Rows of ``day`` with malformed ratio text, counted before anything is written.
+
+    Replacing a table drops the old one first, so a day that would fail is
+    refused up front and an earlier good table stays in place.
+    """
+    ratios = scan_edges(person, day).unionByName(scan_edges(company, day))
+    return ratios.where(ratio_text_is_malformed("stock_ratio")).count()
+
+
 def day_fingerprints(person: DataFrame, company: DataFrame) -> dict[str, tuple[str, int]]:
     """Per day: an order-independent content hash of both tables' rows and the malformed count.
 

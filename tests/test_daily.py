@@ -62,3 +62,14 @@ def test_run_requests_validate_and_report(spark, tables):
                    7: ("20231231", "written"), 8: ("20240103", "written"), 9: ("20240103", "written")}
     assert spark.table("rq_20231231").count() == 0
     assert spark.table("rq_20240103").count() == 3
+
+
+def test_failed_day_keeps_the_earlier_table(spark, tables):
+    person, company = tables
+    good = person.where("dt = '20240101'").selectExpr(
+        "srcid", "dstid", "stock_ratio", "gmt_modified", "'20240102' AS dt")
+    daily.run_snapshot(spark, good, company.where("dt = '20240102'"), "20240102", prefix="keep")
+    before = spark.table("keep_20240102").count()
+    with pytest.raises(ValueError):
+        daily.run_snapshot(spark, person, company, "20240102", prefix="keep")
+    assert spark.table("keep_20240102").count() == before

@@ -59,7 +59,7 @@ def assert_same_rows(actual: list, expected: list, rel: float = 1e-9) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 
     def key(row):
-        return tuple((1, round(v[1], 6)) if isinstance(v, tuple) and len(v) == 2 and v[0] == "f"
+        return tuple((1, v[1]) if isinstance(v, tuple) and len(v) == 2 and v[0] == "f"
                      and v[1] is not None and not math.isnan(v[1])
                      else (0, repr(v)) for v in row)
 

@@ -88,7 +88,9 @@ HOLDING_WALKS = _with(*_BASE, """p(owner, path, last, ratio) AS (
     "SELECT owner, path, len(path) AS hops, ratio FROM p"
 TOP_HOLDERS = _TOTALS5 + """SELECT target, rank, owner, ratio FROM (
   SELECT target, owner, ratio,
-         row_number() OVER (PARTITION BY target ORDER BY ratio DESC, owner) AS rank
+         row_number() OVER (PARTITION BY target ORDER BY CASE WHEN ratio = 0 OR isnan(ratio) THEN ratio
+           ELSE round(ratio / pow(10, floor(log10(abs(ratio)))), 11) * pow(10, floor(log10(abs(ratio)))) END DESC,
+           owner) AS rank
   FROM t WHERE owner <> target) WHERE rank <= 10"""
 MAJORITY_HOLDERS = _TOTALS5 + "SELECT owner, target, ratio FROM t WHERE owner <> target AND ratio >= 0.5"
 _PERSONS = """persons AS (

@@ -25,15 +25,27 @@ def person_ids(person: DataFrame, company: DataFrame, day: str) -> DataFrame:
     return persons.distinct().join(companies.distinct(), "owner", "left_anti")
 
 
+def tie_key(ratio: str = "ratio", digits: int = 12) -> F.Column:
+    """The ratio rounded to ``digits`` significant digits, for ranking.
+
+    Totals summed in different orders differ in the last bits; ranking on the
+    rounded value makes such near-equal stakes tie, so the tie-break decides.
+    """
+    r = F.col(ratio)
+    scale = F.pow(F.lit(10.0), F.floor(F.log10(F.abs(r))))
+    return F.when((r == 0) | F.isnan(r), r).otherwise(F.round(r / scale, digits - 1) * scale)
+
+
 def top_holders(totals: DataFrame, k: int = 10) -> DataFrame:
     """Per target, its ``k`` largest ultimate holders other than itself.
 
-    Ranked by ratio descending, ties by owner ascending. The rank filter lets
-    Spark cut each group to ``k`` rows before the shuffle, so a company held
-    by millions still ships at most ``k`` rows per map task.
+    Ranked by ratio descending (equal to 12 significant digits counts as a
+    tie), ties by owner ascending. The rank filter lets Spark cut each group
+    to ``k`` rows before the shuffle, so a company held by millions still
+    ships at most ``k`` rows per map task.
     """
-    ranked = totals.where(F.col("owner") != F.col("target")).withColumn(
-        "rank", F.row_number().over(Window.partitionBy("target").orderBy(F.desc("ratio"), F.asc("owner"))))
+    order = Window.partitionBy("target").orderBy(tie_key().desc(), F.asc("owner"))
+    ranked = totals.where(F.col("owner") != F.col("target")).withColumn("rank", F.row_number().over(order))
     return ranked.where(F.col("rank") <= k).select("target", F.col("rank").cast("int"), "owner", "ratio")
 
 

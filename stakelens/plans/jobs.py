@@ -194,6 +194,11 @@ def top_holders_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.top_holders(lookthrough.total_holdings(_Day(spark, source_dir).edges()), TOP_K)
 
 
+def ultimate_controllers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each company's largest ultimate holder, its lead over the next one, and majority flag."""
+    return reports.ultimate_controllers(lookthrough.total_holdings(_Day(spark, source_dir).edges()))
+
+
 def majority_holders_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Owners holding at least half of another company in total."""
     return reports.majority_holders(lookthrough.total_holdings(_Day(spark, source_dir).edges()), MAJORITY)

@@ -92,6 +92,17 @@ TOP_HOLDERS = _TOTALS5 + """SELECT target, rank, owner, ratio FROM (
            ELSE round(ratio / pow(10, floor(log10(abs(ratio)))), 11) * pow(10, floor(log10(abs(ratio)))) END DESC,
            owner) AS rank
   FROM t WHERE owner <> target) WHERE rank <= 10"""
+ULTIMATE_CONTROLLERS = _TOTALS5 + """, ranked AS (
+  SELECT target, owner, ratio,
+         row_number() OVER (PARTITION BY target ORDER BY CASE WHEN ratio = 0 OR isnan(ratio) THEN ratio
+           ELSE round(ratio / pow(10, floor(log10(abs(ratio)))), 11) * pow(10, floor(log10(abs(ratio)))) END DESC,
+           owner) AS rank
+  FROM t WHERE owner <> target)
+SELECT target, max(owner) FILTER (WHERE rank = 1) AS controller, max(ratio) FILTER (WHERE rank = 1) AS ratio,
+  max(ratio) FILTER (WHERE rank = 2) AS runner_up_ratio,
+  max(ratio) FILTER (WHERE rank = 1) - coalesce(max(ratio) FILTER (WHERE rank = 2), 0.0) AS margin,
+  max(ratio) FILTER (WHERE rank = 1) >= 0.5 AS majority
+FROM ranked GROUP BY target"""
 MAJORITY_HOLDERS = _TOTALS5 + "SELECT owner, target, ratio FROM t WHERE owner <> target AND ratio >= 0.5"
 _PERSONS = """persons AS (
   SELECT DISTINCT srcid AS owner FROM person_holdings WHERE dt = (SELECT d FROM day) AND srcid IS NOT NULL
@@ -285,6 +296,7 @@ REFERENCE_SQL: dict[str, str] = {
     "holding_walks": HOLDING_WALKS,
     "top_holders": TOP_HOLDERS,
     "majority_holders": MAJORITY_HOLDERS,
+    "ultimate_controllers": ULTIMATE_CONTROLLERS,
     "person_ultimate_holdings": PERSON_ULTIMATE_HOLDINGS,
     "company_holder_counts": COMPANY_HOLDER_COUNTS,
     "holder_portfolio_summary": HOLDER_PORTFOLIO_SUMMARY,

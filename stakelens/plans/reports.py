@@ -49,6 +49,26 @@ def top_holders(totals: DataFrame, k: int = 10) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select("target", F.col("rank").cast("int"), "owner", "ratio")
 
 
+def ultimate_controllers(totals: DataFrame) -> DataFrame:
+    """Per company, its largest ultimate holder and how clearly it leads.
+
+    One row per target with an owner other than itself: ``controller`` (the
+    owner ranked first as in ``top_holders``), ``ratio``, ``runner_up_ratio``
+    (the second largest stake, null when there is one holder), ``margin``
+    (ratio minus runner-up, or ratio) and ``majority`` (ratio at least 0.5).
+    Built on the two-row top list, so each company ships at most two rows
+    per map task.
+    """
+    top2 = top_holders(totals, 2)
+    return top2.groupBy("target").agg(
+        F.max(F.when(F.col("rank") == 1, F.col("owner"))).alias("controller"),
+        F.max(F.when(F.col("rank") == 1, F.col("ratio"))).alias("ratio"),
+        F.max(F.when(F.col("rank") == 2, F.col("ratio"))).alias("runner_up_ratio"),
+    ).select("target", "controller", "ratio", "runner_up_ratio",
+             (F.col("ratio") - F.coalesce(F.col("runner_up_ratio"), F.lit(0.0))).alias("margin"),
+             (F.col("ratio") >= 0.5).alias("majority"))
+
+
 def majority_holders(totals: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Owners holding at least ``threshold`` of another company in total."""
     return totals.where((F.col("owner") != F.col("target")) & (F.col("ratio") >= threshold)) \

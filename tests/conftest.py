@@ -59,9 +59,12 @@ def assert_same_rows(actual: list, expected: list, rel: float = 1e-9) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 
     def key(row):
-        return tuple((1, v[1]) if isinstance(v, tuple) and len(v) == 2 and v[0] == "f"
-                     and v[1] is not None and not math.isnan(v[1])
-                     else (0, repr(v)) for v in row)
+        # Exact fields first, then floats, so rows pair up by their exact fields.
+        def is_float(v):
+            return isinstance(v, tuple) and len(v) == 2 and v[0] == "f"
+        exact = tuple(repr(v) for v in row if not is_float(v))
+        floats = tuple((0, 0.0) if v[1] is None or math.isnan(v[1]) else (1, v[1]) for v in row if is_float(v))
+        return exact, floats
 
     a = sorted((tuple(_norm(v) for v in r) for r in actual), key=key)
     b = sorted((tuple(_norm(v) for v in r) for r in expected), key=key)

@@ -55,10 +55,10 @@ def resolve_parallel_edges(edges: DataFrame, *keys: str) -> DataFrame:
     return edges.groupBy(*keys, "src", "dst").agg(F.max("ratio").alias("ratio"))
 
 
-def graph_vertices(edges: DataFrame) -> DataFrame:
-    """Distinct ids at either end of an edge, as column ``id``."""
-    return (edges.select(F.col("src").alias("id"))
-            .unionByName(edges.select(F.col("dst").alias("id")))
+def graph_vertices(edges: DataFrame, *, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct ids at either end of an edge (per ``keys``, such as a day), as column ``id``."""
+    return (edges.select(*keys, F.col("src").alias("id"))
+            .unionByName(edges.select(*keys, F.col("dst").alias("id")))
             .distinct())
 
 

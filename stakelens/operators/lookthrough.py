@@ -37,10 +37,17 @@ HOLDING_COLUMNS = ("owner", "via", "target", "ratio")
 
 
 class _Propagator:
-    """Joins edges ``v -> d`` with a relation keyed by ``d``, spreading hub companies."""
+    """Joins edges ``v -> d`` with a relation keyed by ``d``, spreading hub companies.
 
-    def __init__(self, edges: DataFrame, skew: SkewPolicy | None, checkpoint_every: int | None):
-        self.edges = materialize(edges.select("src", "dst", "ratio"))
+    ``keys`` are extra columns (such as the snapshot day ``dt``) that keep
+    independent graphs apart: they take part in every join and grouping, so
+    many days are computed in one plan.
+    """
+
+    def __init__(self, edges: DataFrame, skew: SkewPolicy | None, checkpoint_every: int | None,
+                 keys: tuple[str, ...] = ()):
+        self.keys = tuple(keys)
+        self.edges = materialize(edges.select(*self.keys, "src", "dst", "ratio"))
         self.skew = skew
         self.checkpoint_every = checkpoint_every
         # Companies held by very many holders (in-degree hubs) are the hot join keys.
@@ -49,23 +56,26 @@ class _Propagator:
     def extend(self, rel: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
         """For each edge ``owner -> via`` and row ``(via, target)`` of ``rel``:
         ``owner, via, target, ratio = A[owner, via] * rel.ratio`` plus ``carry`` columns."""
-        left = self.edges.select(F.col("src").alias("owner"), F.col("dst").alias("via"),
+        left = self.edges.select(*self.keys, F.col("src").alias("owner"), F.col("dst").alias("via"),
                                  F.col("ratio").alias("_edge_ratio"))
-        right = rel.select(F.col("owner").alias("_from"), "target",
+        right = rel.select(*[F.col(k).alias(f"_rel_{k}") for k in self.keys],
+                           F.col("owner").alias("_from"), "target",
                            F.col("ratio").alias("_rel_ratio"), *carry)
         joined = salted_join(left, right, "via", "_from", hot=self.hubs,
-                             policy=self.skew or DEFAULT_SKEW, spread=["owner"])
-        return joined.select("owner", "via", "target",
+                             policy=self.skew or DEFAULT_SKEW, spread=["owner"],
+                             also=[(k, f"_rel_{k}") for k in self.keys])
+        return joined.select(*self.keys, "owner", "via", "target",
                              (F.col("_edge_ratio") * F.col("_rel_ratio")).alias("ratio"), *carry)
 
     def base(self) -> DataFrame:
         """The one-edge totals ``T_1 = A`` as ``owner, target, ratio``."""
-        return self.edges.select(F.col("src").alias("owner"), F.col("dst").alias("target"), "ratio")
+        return self.edges.select(*self.keys, F.col("src").alias("owner"), F.col("dst").alias("target"),
+                                 "ratio")
 
     def identity(self) -> DataFrame:
         """``I`` restricted to companies that are held: ``(d, d, 1.0)``."""
-        held = self.edges.select(F.col("dst").alias("owner")).distinct()
-        return held.select("owner", F.col("owner").alias("target"), F.lit(1.0).alias("ratio"))
+        held = self.edges.select(*self.keys, F.col("dst").alias("owner")).distinct()
+        return held.select(*self.keys, "owner", F.col("owner").alias("target"), F.lit(1.0).alias("ratio"))
 
     def reach(self, depth: int, *, with_identity: bool = False) -> DataFrame:
         """``T_depth = A + ... + A^depth`` (plus ``I`` if asked) as ``owner, target, ratio``."""
@@ -74,14 +84,14 @@ class _Propagator:
         for k in range(1, depth + 1):
             parts = [base]
             if reach is not None:
-                parts.append(self.extend(reach).select("owner", "target", "ratio"))
+                parts.append(self.extend(reach).select(*self.keys, "owner", "target", "ratio"))
             if with_identity and k == depth:
                 parts.append(self.identity())
             if len(parts) == 1:
                 reach = base
             else:
                 reach = (reduce(DataFrame.unionByName, parts)
-                         .groupBy("owner", "target").agg(F.sum("ratio").alias("ratio")))
+                         .groupBy(*self.keys, "owner", "target").agg(F.sum("ratio").alias("ratio")))
             if self.checkpoint_every and k < depth and k % self.checkpoint_every == 0:
                 reach = cut_lineage(reach)
         return reach
@@ -92,9 +102,9 @@ def _check_hops(max_hops: int) -> None:
         raise ValueError("max_hops must be an integer of at least 1")
 
 
-def direct_holdings(edges: DataFrame) -> DataFrame:
+def direct_holdings(edges: DataFrame, *, keys: tuple[str, ...] = ()) -> DataFrame:
     """One-edge walks: ``owner = src, via = target = dst``, zero ratios kept."""
-    return edges.select(F.col("src").alias("owner"), F.col("dst").alias("via"),
+    return edges.select(*keys, F.col("src").alias("owner"), F.col("dst").alias("via"),
                         F.col("dst").alias("target"), "ratio")
 
 
@@ -116,27 +126,28 @@ def merge_holdings(direct: DataFrame, indirect: DataFrame) -> DataFrame:
 
 def look_through(edges: DataFrame, max_hops: int = DEFAULT_HOPS, *,
                  skew: SkewPolicy | None = DEFAULT_SKEW,
-                 checkpoint_every: int | None = 4) -> DataFrame:
+                 checkpoint_every: int | None = 4, keys: tuple[str, ...] = ()) -> DataFrame:
     """Each owner's stake in every company reachable by 1 to ``max_hops`` edges, split by ``via``.
 
-    Columns ``owner, via, target, ratio``; unique on the three ids. Lineage is
-    cut every ``checkpoint_every`` rounds when the session names a checkpoint
-    folder (only deep runs reach that many rounds).
+    Columns ``owner, via, target, ratio`` (after any ``keys``, such as
+    ``dt`` for many days at once); unique on the ids. Lineage is cut every
+    ``checkpoint_every`` rounds when the session names a checkpoint folder
+    (only deep runs reach that many rounds).
     """
     _check_hops(max_hops)
     if max_hops == 1:
-        return direct_holdings(edges)
-    prop = _Propagator(edges, skew, checkpoint_every)
+        return direct_holdings(edges, keys=keys)
+    prop = _Propagator(edges, skew, checkpoint_every, keys)
     through = prop.reach(max_hops - 1, with_identity=True)
     return prop.extend(through)
 
 
 def total_holdings(edges: DataFrame, max_hops: int = DEFAULT_HOPS, *,
                    skew: SkewPolicy | None = DEFAULT_SKEW,
-                   checkpoint_every: int | None = 4) -> DataFrame:
+                   checkpoint_every: int | None = 4, keys: tuple[str, ...] = ()) -> DataFrame:
     """Effective stake per ``(owner, target)``: ``(A + ... + A^max_hops)[owner, target]``."""
     _check_hops(max_hops)
-    return _Propagator(edges, skew, checkpoint_every).reach(max_hops)
+    return _Propagator(edges, skew, checkpoint_every, keys).reach(max_hops)
 
 
 def totals_from_holdings(holdings: DataFrame) -> DataFrame:

@@ -54,22 +54,31 @@ def hot_keys(df: DataFrame, key: str, policy: SkewPolicy) -> list:
 
 
 def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str, *,
-                hot: list, policy: SkewPolicy, spread: list[str]) -> DataFrame:
+                hot: list, policy: SkewPolicy, spread: list[str],
+                also: list[tuple[str, str]] = ()) -> DataFrame:
     """Inner join ``big[big_key] == small[small_key]``, spreading hot keys of ``big``.
 
-    ``hot`` lists hot key values (at most ``policy.max_keys``; see
-    ``hot_keys``). A hot key's rows of ``big`` get a sub-key from a hash of
-    the ``spread`` columns (deterministic, so a recomputed task after a lost
-    executor makes the same choice); its rows of ``small`` are copied for
-    every sub-key. Every matching pair is produced exactly once. Without hot
-    keys this is the plain join. Column names of the two sides must not overlap.
+    ``also`` adds further equality pairs ``(big column, small column)``, such
+    as a snapshot day. ``hot`` lists hot key values (at most
+    ``policy.max_keys``; see ``hot_keys``). A hot key's rows of ``big`` get a
+    sub-key from a hash of the ``spread`` columns (deterministic, so a
+    recomputed task after a lost executor makes the same choice); its rows of
+    ``small`` are copied for every sub-key. Every matching pair is produced
+    exactly once. Without hot keys this is the plain join. Column names of
+    the two sides must not overlap.
     """
+    def condition(b: DataFrame, s: DataFrame):
+        cond = b[big_key] == s[small_key]
+        for bc, sc in also:
+            cond = cond & (b[bc] == s[sc])
+        return cond
+
     if not hot or policy.buckets == 1:
-        return big.join(small, big[big_key] == small[small_key])
+        return big.join(small, condition(big, small))
     sub_key: Column = F.pmod(F.xxhash64(*spread), F.lit(policy.buckets)).cast("int")
     big_s = big.withColumn("_big_salt", F.when(F.col(big_key).isin(hot), sub_key).otherwise(F.lit(0)))
     copies = (F.when(F.col(small_key).isin(hot), F.sequence(F.lit(0), F.lit(policy.buckets - 1)))
               .otherwise(F.array(F.lit(0))))
     small_s = small.withColumn("_small_salt", F.explode(copies))
-    cond = (big_s[big_key] == small_s[small_key]) & (big_s["_big_salt"] == small_s["_small_salt"])
+    cond = condition(big_s, small_s) & (big_s["_big_salt"] == small_s["_small_salt"])
     return big_s.join(small_s, cond).drop("_big_salt", "_small_salt")

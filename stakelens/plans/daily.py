@@ -23,8 +23,13 @@ from stakelens.functions.ratio import ratio_text_is_malformed
 from stakelens.operators.edges import graph_vertices, parse_edges, resolve_parallel_edges, union_edges
 from stakelens.operators.lookthrough import DEFAULT_HOPS, look_through
 from stakelens.operators.nesting import NESTED_TYPE, attach_to_vertices, flatten_nested, nest_holdings
-from stakelens.operators.tables import save_snapshot, table_property
-from stakelens.session import materialize, release
+from stakelens.operators.tables import (
+    TableField,
+    create_partitioned_table,
+    overwrite_partitions,
+    save_snapshot,
+    table_property,
+)
 from stakelens.sources.holdings import scan_edges, tagged_union
 
 log = logging.getLogger(__name__)
@@ -124,35 +129,93 @@ class BackfillResult:
         return out
 
 
+def ownership_snapshots(person: DataFrame, company: DataFrame, days: DataFrame, *,
+                        max_hops: int = DEFAULT_HOPS) -> DataFrame:
+    """``dt, id, values`` for every day listed in ``days`` (column ``dt``), in one plan.
+
+    The day is part of every join and grouping key, so all days share the
+    same few shuffles instead of running one job per day.
+    """
+    edges = resolve_parallel_edges(parse_edges(
+        tagged_union(person, company).join(F.broadcast(days.select("dt")), "dt", "left_semi")
+        .select("srcid", "dstid", "stock_ratio", "dt")), "dt")
+    keys = ("dt",)
+    holdings = look_through(edges, max_hops, keys=keys)
+    return attach_to_vertices(graph_vertices(edges, keys=keys), nest_holdings(holdings, keys=keys), keys=keys)
+
+
+SNAPSHOTS_BY_DAY_FIELDS = [
+    TableField("id", "bigint", "vertex"),
+    TableField("values", "map<bigint,map<bigint,double>>", "via -> target -> look-through stake"),
+    TableField("dt", "string", "snapshot day, yyyyMMdd", is_partition=True),
+]
+
+
+def stage_snapshots(spark: SparkSession, person: DataFrame, company: DataFrame, days: list[str], *,
+                    prefix: str = SNAPSHOT_PREFIX, max_hops: int = DEFAULT_HOPS) -> dict[str, DataFrame]:
+    """Computes the snapshots of ``days`` in one job into ``<prefix>_by_day``.
+
+    Returns, per day, the DataFrame of its partition (``id, values``) to copy
+    into the day's own table. On failure returns an empty dict so callers can
+    fall back to one job per day.
+    """
+    if not days:
+        return {}
+    by_day = f"{prefix}_by_day"
+    try:
+        create_partitioned_table(spark, by_day, SNAPSHOTS_BY_DAY_FIELDS, "look-through snapshots by day")
+        listed = spark.createDataFrame([(d,) for d in sorted(set(days))], "dt string")
+        overwrite_partitions(ownership_snapshots(person, company, listed, max_hops=max_hops), by_day)
+    except Exception as exc:  # the callers run the days one by one instead
+        log.warning("combined snapshot job failed (%s); running days one by one", exc)
+        return {}
+    return {d: spark.table(by_day).where(F.col("dt") == F.lit(d)).select("id", "values") for d in set(days)}
+
+
 def backfill(spark: SparkSession, person: DataFrame, company: DataFrame, *,
              prefix: str = SNAPSHOT_PREFIX, max_hops: int = DEFAULT_HOPS,
              resume: bool = True) -> BackfillResult:
     """Runs the snapshot job for every day present in either table.
 
     A day with malformed ratio text gets no table and is reported as failed;
-    the others still run. With ``resume``, a day whose table already carries
-    the fingerprint of the current input is not recomputed, so a restart after
-    a stop continues where it left off and ends with the same tables.
+    the others still run. All pending days are computed in one plan and
+    written to ``<prefix>_by_day`` (partitioned by day); each day's table
+    ``<prefix>_<day>`` is then copied from its partition. With ``resume``, a
+    day whose table already carries the fingerprint of the current input is
+    not recomputed, so a restart after a stop continues where it left off and
+    ends with the same tables. Should the combined job fail, the days are run
+    one by one so that one bad day cannot stop the others.
     """
     result = BackfillResult()
-    for day, (fingerprint, malformed) in sorted(day_fingerprints(person, company).items()):
-        table = f"{prefix}_{day}"
+    fingerprints = day_fingerprints(person, company)
+    pending: list[str] = []
+    for day, (fingerprint, malformed) in sorted(fingerprints.items()):
         if malformed:
             result.failed[day] = f"{malformed} row(s) with malformed ratio text"
             log.warning("day %s not run: %s", day, result.failed[day])
-            continue
-        if resume and snapshot_is_current(spark, table, fingerprint, max_hops):
+        elif resume and snapshot_is_current(spark, f"{prefix}_{day}", fingerprint, max_hops):
             result.skipped.append(day)
+            result.tables[day] = f"{prefix}_{day}"
         else:
-            try:
+            pending.append(day)
+    if not pending:
+        return result
+    copies = stage_snapshots(spark, person, company, pending, prefix=prefix, max_hops=max_hops)
+    for day in pending:
+        fingerprint = fingerprints[day][0]
+        try:
+            if day in copies:
+                props = {FINGERPRINT_KEY: f"{fingerprint}/hops={max_hops}"}
+                save_snapshot(copies[day], prefix, day, properties=props)
+            else:
                 run_snapshot(spark, person, company, day, prefix=prefix, max_hops=max_hops,
                              fingerprint=fingerprint)
-            except Exception as exc:  # a failed day must not stop the other days
-                result.failed[day] = f"{type(exc).__name__}: {str(exc).splitlines()[0][:300]}"
-                log.warning("day %s failed: %s", day, result.failed[day])
-                continue
-            result.written.append(day)
-        result.tables[day] = table
+        except Exception as exc:  # a failed day must not stop the other days
+            result.failed[day] = f"{type(exc).__name__}: {str(exc).splitlines()[0][:300]}"
+            log.warning("day %s failed: %s", day, result.failed[day])
+            continue
+        result.written.append(day)
+        result.tables[day] = f"{prefix}_{day}"
     return result
 
 
@@ -175,37 +238,35 @@ def run_requests(spark: SparkSession, requests: DataFrame, person: DataFrame, co
     Status is ``rejected`` for invalid arguments, ``failed`` when the day has
     malformed ratio text (or the job fails), else ``written``. Every accepted
     request rewrites ``<prefix>_<day>``, so the table ends as the last run's.
-    A day's snapshot is computed once per call and kept for repeated requests;
-    a day without any rows is written as an empty table without planning.
+    The snapshots of all accepted days are computed once, in one job (see
+    ``stage_snapshots``); a day without any rows is written as an empty table.
     """
     checked = validate_requests(requests).select("request_id", "requested_ms", "day").collect()
     fingerprints = day_fingerprints(person, company)
-    computed: dict[str, DataFrame] = {}
+    runnable = {r["day"] for r in checked
+                if r["day"] is not None and r["day"] in fingerprints and not fingerprints[r["day"]][1]}
+    staged = stage_snapshots(spark, person, company, sorted(runnable), prefix=prefix, max_hops=max_hops)
     outcome: list[tuple[int, str | None, str]] = []
-    try:
-        for r in sorted(checked, key=lambda r: (r["requested_ms"], r["request_id"])):
-            day = r["day"]
-            if day is None:
-                outcome.append((r["request_id"], None, "rejected"))
-                continue
-            fingerprint, malformed = fingerprints.get(day, (None, 0))
-            if malformed:
-                outcome.append((r["request_id"], day, "failed"))
-                continue
-            try:
-                if day not in computed:
-                    if fingerprint is None:
-                        snapshot = spark.createDataFrame([], SNAPSHOT_SCHEMA)
-                    else:
-                        snapshot = materialize(ownership_snapshot(person, company, day, max_hops=max_hops))
-                    computed[day] = snapshot
-                props = {FINGERPRINT_KEY: f"{fingerprint}/hops={max_hops}"} if fingerprint else None
-                save_snapshot(computed[day], prefix, day, properties=props)
-                outcome.append((r["request_id"], day, "written"))
-            except Exception as exc:  # reported as the request's outcome
-                log.warning("request %s for %s failed: %s", r["request_id"], day, exc)
-                outcome.append((r["request_id"], day, "failed"))
-    finally:
-        for snapshot in computed.values():
-            release(snapshot)
+    for r in sorted(checked, key=lambda r: (r["requested_ms"], r["request_id"])):
+        day = r["day"]
+        if day is None:
+            outcome.append((r["request_id"], None, "rejected"))
+            continue
+        fingerprint, malformed = fingerprints.get(day, (None, 0))
+        if malformed:
+            outcome.append((r["request_id"], day, "failed"))
+            continue
+        try:
+            if fingerprint is None:
+                save_snapshot(spark.createDataFrame([], SNAPSHOT_SCHEMA), prefix, day)
+            elif day in staged:
+                save_snapshot(staged[day], prefix, day,
+                              properties={FINGERPRINT_KEY: f"{fingerprint}/hops={max_hops}"})
+            else:
+                run_snapshot(spark, person, company, day, prefix=prefix, max_hops=max_hops,
+                             fingerprint=fingerprint)
+            outcome.append((r["request_id"], day, "written"))
+        except Exception as exc:  # reported as the request's outcome
+            log.warning("request %s for %s failed: %s", r["request_id"], day, exc)
+            outcome.append((r["request_id"], day, "failed"))
     return spark.createDataFrame(outcome, "request_id bigint, day string, status string")

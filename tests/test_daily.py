@@ -48,6 +48,8 @@ def test_backfill_reports_failed_days_and_resumes(spark, tables):
     rows = sorted(tuple(r) for r in again.holdings(spark).collect())
     assert rows == sorted(tuple(r) for r in first.holdings(spark).collect())
     assert {r[0] for r in rows} == {"20240101", "20240103"}
+    staged = {r.dt for r in spark.table("bf_by_day").select("dt").distinct().collect()}
+    assert staged == {"20240101", "20240103"}
 
 
 def test_run_requests_validate_and_report(spark, tables):

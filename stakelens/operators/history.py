@@ -37,6 +37,30 @@ def holding_changes(before: DataFrame, after: DataFrame, rel_tol: float = 1e-9)
     return _compare(before, after, ["owner", "target"], differs)
 
 
+def changes_between_days(daily: DataFrame, keys: list[str], before_day: str, after_day: str,
+                         rel_tol: float | None = None) -> DataFrame:
+    """Rows of two days of one keyed table (column ``dt``) that were added, removed or changed.
+
+    One aggregate per key instead of a join of two inputs: each key's rows of
+    both days meet in the same group. ``rel_tol`` None compares ratios as
+    doubles; otherwise a change must exceed ``rel_tol`` relative.
+    """
+    both = daily.where(F.col("dt").isin(before_day, after_day))
+    grouped = both.groupBy(*keys).agg(
+        F.max(F.when(F.col("dt") == before_day, F.col("ratio"))).alias("ratio_before"),
+        F.max(F.when(F.col("dt") == after_day, F.col("ratio"))).alias("ratio_after"),
+        F.max((F.col("dt") == before_day).cast("int")).alias("_in_before"),
+        F.max((F.col("dt") == after_day).cast("int")).alias("_in_after"))
+    b, a = F.col("ratio_before"), F.col("ratio_after")
+    differs = ~b.eqNullSafe(a) if rel_tol is None else \
+        F.abs(a - b) > F.lit(rel_tol) * F.greatest(F.abs(a), F.abs(b))
+    change = (F.when(F.col("_in_before") == 0, F.lit(ADDED))
+              .when(F.col("_in_after") == 0, F.lit(REMOVED))
+              .when(differs, F.lit(CHANGED)))
+    return (grouped.withColumn("change", change).where(F.col("change").isNotNull())
+            .select(*keys, "ratio_before", "ratio_after", "change"))
+
+
 def stake_history(daily_edges: DataFrame, days: DataFrame) -> DataFrame:
     """Validity intervals of each stake over consecutive runnable days.
 

@@ -32,6 +32,9 @@ from stakelens.operators.skew import SkewPolicy, hot_keys, salted_join
 from stakelens.session import cut_lineage, materialize
 
 DEFAULT_HOPS = 5
+# Rounds between lineage cuts: five-hop plans stay uncut (their shuffle files
+# already bound recomputation); deeper runs write one reliable checkpoint.
+CHECKPOINT_EVERY = 6
 DEFAULT_SKEW = SkewPolicy()
 HOLDING_COLUMNS = ("owner", "via", "target", "ratio")
 
@@ -126,7 +129,7 @@ def merge_holdings(direct: DataFrame, indirect: DataFrame) -> DataFrame:
 
 def look_through(edges: DataFrame, max_hops: int = DEFAULT_HOPS, *,
                  skew: SkewPolicy | None = DEFAULT_SKEW,
-                 checkpoint_every: int | None = 4, keys: tuple[str, ...] = ()) -> DataFrame:
+                 checkpoint_every: int | None = CHECKPOINT_EVERY, keys: tuple[str, ...] = ()) -> DataFrame:
     """Each owner's stake in every company reachable by 1 to ``max_hops`` edges, split by ``via``.
 
     Columns ``owner, via, target, ratio`` (after any ``keys``, such as
@@ -144,7 +147,7 @@ def look_through(edges: DataFrame, max_hops: int = DEFAULT_HOPS, *,
 
 def total_holdings(edges: DataFrame, max_hops: int = DEFAULT_HOPS, *,
                    skew: SkewPolicy | None = DEFAULT_SKEW,
-                   checkpoint_every: int | None = 4, keys: tuple[str, ...] = ()) -> DataFrame:
+                   checkpoint_every: int | None = CHECKPOINT_EVERY, keys: tuple[str, ...] = ()) -> DataFrame:
     """Effective stake per ``(owner, target)``: ``(A + ... + A^max_hops)[owner, target]``."""
     _check_hops(max_hops)
     return _Propagator(edges, skew, checkpoint_every, keys).reach(max_hops)

@@ -237,17 +237,28 @@ def company_subscribed_ratio_job(spark: SparkSession, source_dir: str) -> DataFr
 
 # --- day over day and history ---------------------------------------------------
 
+def _two_days(d: "_Day") -> tuple[str, DataFrame]:
+    before = _shift(d.day, -1)
+    days = d.spark.createDataFrame([(before,), (d.day,)], "dt string")
+    return before, reports.daily_resolved_edges(d.tagged(), days)
+
+
 def holdings_day_over_day_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Effective stakes that appeared, disappeared or changed since the day before."""
+    """Effective stakes that appeared, disappeared or changed since the day before.
+
+    Both days' totals come from one plan keyed by day.
+    """
     d = _Day(spark, source_dir)
-    before = lookthrough.total_holdings(d.edges(_shift(d.day, -1)))
-    return history.holding_changes(before, lookthrough.total_holdings(d.edges()))
+    before, edges = _two_days(d)
+    totals = lookthrough.total_holdings(edges, keys=("dt",))
+    return history.changes_between_days(totals, ["owner", "target"], before, d.day, rel_tol=1e-9)
 
 
 def edge_changes_day_over_day_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stakes added, removed or changed since the day before."""
     d = _Day(spark, source_dir)
-    return history.edge_changes(d.edges(_shift(d.day, -1)), d.edges())
+    before, edges = _two_days(d)
+    return history.changes_between_days(edges, ["src", "dst"], before, d.day)
 
 
 def stake_history_job(spark: SparkSession, source_dir: str) -> DataFrame:

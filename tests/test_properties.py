@@ -109,3 +109,15 @@ def test_by_hop_reachability_and_cycles_agree_with_powers(spark, seed):
     assert set(cycles) == {i for i in range(n) if first[i, i] > 0}
     for i, (ratio, hops) in cycles.items():
         assert hops == first[i, i]
+
+
+def test_day_keyed_plan_equals_separate_days(spark):
+    days = {"d1": random_graph(10)[1], "d2": random_graph(11)[1]}
+    rows = [(d, s, t, r) for d, edges in days.items() for (s, t), r in edges.items()]
+    keyed = spark.createDataFrame(rows, "dt string, src bigint, dst bigint, ratio double")
+    together = [tuple(r) for r in look_through(keyed, keys=("dt",)).collect()]
+    separate = [(d, *tuple(r)) for d, edges in days.items() for r in look_through(frame(spark, edges)).collect()]
+    assert_same_rows(together, separate, rel=1e-12)
+    totals = [tuple(r) for r in total_holdings(keyed, keys=("dt",), skew=SkewPolicy(1, 5, 3)).collect()]
+    expected = [(d, *tuple(r)) for d, edges in days.items() for r in total_holdings(frame(spark, edges)).collect()]
+    assert_same_rows(totals, expected, rel=1e-12)

@@ -27,7 +27,7 @@ def parse_edges(raw: DataFrame, *, null_ids: str = "zero", on_malformed: str = "
 
     One row per input row, repeats kept. A null ratio is a zero stake; a
     malformed ratio stops the query (``on_malformed="fail"``). A null id is
-    read as vertex 0 by default, as the source systems' loaders do;
+    read as vertex 0 by default, the daily job's convention;
     ``null_ids="error"`` refuses such rows instead.
     """
     extra = [c for c in raw.columns if c not in ("srcid", "dstid", "stock_ratio")]

@@ -1,4 +1,4 @@
-"""The daily look-through job and the drivers that run it for many days.
+"""The daily look-through job and the runners that apply it to many days.
 
 ``ownership_snapshot`` reads one day of both holdings tables, types and
 resolves the edges, computes look-through holdings within ``max_hops`` and

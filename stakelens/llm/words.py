@@ -78,7 +78,7 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]
 
 
 @lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``size`` powers of the hash's step and of its inverse."""
     rows = []
     for step in (_STEP, _STEP_INVERSE):
@@ -109,7 +109,7 @@ def words_of(data: np.ndarray, bounds: np.ndarray, letters: Alphabet) -> Words:
         low = starts[at]
         end = max(at + 1, int(np.searchsorted(starts, low + _BLOCK)))
         high = ends[end - 1]
-        up, down = _powers(max(2 * _BLOCK, 1 << int(high - low).bit_length()))
+        up, down = powers(max(2 * _BLOCK, 1 << int(high - low).bit_length()))
         sums = np.zeros(high - low + 1, np.uint64)
         np.cumsum(letters.code[data[low:high]] * up[:high - low], out=sums[1:])
         here = starts[at:end] - low

@@ -8,7 +8,8 @@ shingle among those, so only lists with two sets or more matter.
 Relations between sets spare most comparisons. First every set is compared with
 one leader: the set that leads most of its lists. Sets similar to the same leader
 are then known to be connected, whatever their own similarity, and pairs among
-them are skipped as a block. What is left is compared pair by pair, where the
+them are skipped as a block. This is repeated with other leaders while it connects
+many sets. What is left is compared pair by pair, where the
 positions in the list still allow enough overlap. Thousands of near copies thus
 cost thousands of comparisons, not millions.
 """
@@ -16,6 +17,7 @@ cost thousands of comparisons, not millions.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +31,8 @@ LETTERS = alphabet(SPACES, fold_case=True)
 #: Shingles that mark the common ones; any choice gives the same result, at another cost.
 _COMMON, _MARKS = 1 << 16, 1 << 22
 #: Of a set with mostly rare shingles, so many suffice: similar sets then share at least
-#: half of their rare shingles, and the chance that none is among the 52 smallest is below 1e-15.
-_ENOUGH = 52
+#: half of their rare shingles, and the chance that fewer than 3 are among the 52 smallest is below 1e-12.
+_ENOUGH, _SHARED = 52, 3
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -80,23 +82,25 @@ def indexed(docs: DataFrame, id_col: str, text_col: str, size: int, percent: int
     marks = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, F.col(text_col), size))
 
     def describe(texts: pa.Array) -> pa.Array:
-        ids, sizes, prefixes = [], [], []
+        ids, sizes, prefixes, least = [], [], [], []
         for shingles in shingle_sets(texts, size):
             n = len(shingles)
             common = marks.value[shingles & np.uint64(_MARKS - 1)]
             rare = shingles[~common]
             length = n - -(-percent * n // 100) + 1 if n else 0
-            if 2 * len(rare) >= n:
-                length = min(length, _ENOUGH)
+            mostly_rare = 2 * len(rare) >= n >= _ENOUGH
+            if mostly_rare:
+                length = _ENOUGH
+            least.append(_SHARED if mostly_rare else 1)
             ids.append(_set_id(shingles) if n else None)
             sizes.append(n)
             prefixes.append(np.concatenate([rare[:length], shingles[common][:max(0, length - len(rare))]]).view(np.int64))
         bounds = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
         lists = pa.ListArray.from_arrays(bounds, np.concatenate(prefixes) if prefixes else np.zeros(0, np.int64))
-        return pa.StructArray.from_arrays([pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), lists],
-                                          names=["set", "n", "prefix"])
+        return pa.StructArray.from_arrays([pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
+                                           pa.array(least, pa.int32()), lists], names=["set", "n", "least", "prefix"])
 
-    describe_ = F.arrow_udf(describe, "set long, n long, prefix array<long>").asNondeterministic()
+    describe_ = F.arrow_udf(describe, "set long, n long, least int, prefix array<long>").asNondeterministic()
     return saved(docs.select(F.col(id_col).alias("id"), describe_(F.col(text_col)).alias("s")).select("id", "s.*"))
 
 
@@ -149,10 +153,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     documents = indexed(docs, id_col, text_col, size, percent)
     distinct = documents.where("set is not null").groupBy("set").agg(F.min("id").alias("id"))
     posted = (documents.join(distinct, ["set", "id"], "left_semi").dropDuplicates(["set", "id"])
-              .select("set", "n", F.posexplode("prefix").alias("place", "shingle")))
+              .select("set", "n", "least", F.posexplode("prefix").alias("place", "shingle")))
     posted = saved(posted)
-    lists = posted.groupBy("shingle").agg(F.min("set").alias("leader"), F.max("set").alias("last")).where("leader < last")
-    posted = saved(posted.join(lists.drop("last"), "shingle"))
+    lists = posted.groupBy("shingle").agg(F.min("set").alias("x"), F.max("set").alias("y")).where("x < y")
+    posted = saved(posted.join(lists.select("shingle"), "shingle", "left_semi"))
 
     # The whole sets of all documents that share a list with another.
     wanted = posted.select("set").distinct().join(distinct, "set").select(F.col("id").alias("__id"), "set")
@@ -168,21 +172,34 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                  .select("set", "__text").mapInArrow(whole, "set long, shingles binary"))
 
     most = Window.partitionBy("a").orderBy(F.desc("lists"), "b")
-    leaders = (posted.where("set <> leader").groupBy(F.col("set").alias("a"), F.col("leader").alias("b"))
-               .agg(F.count("*").alias("lists")).withColumn("rank", F.row_number().over(most)).where("rank = 1"))
-    links = _similar(leaders.select("a", "b"), sets, percent)
-    known = components(links)
-
-    members = posted.join(known, "set", "left").withColumn("component", F.coalesce("component", "set"))
-    mixed_lists = members.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    members = saved(members.join(mixed_lists.select("shingle"), "shingle", "left_semi"))
+    links = known = None
+    members = posted.withColumn("component", F.col("set"))
+    for turn in count():
+        # Each list gets another leader in each turn; a set is compared with the one that leads most of its lists.
+        leaders = members.groupBy("shingle").agg(F.min(F.struct(
+            F.xxhash64("set", F.lit(turn)).alias("draw"), "set", "component")).alias("first"))
+        pairs = (members.join(leaders, "shingle").where("component <> first.component")
+                 .groupBy(F.col("set").alias("a"), F.col("first.set").alias("b")).agg(F.count("*").alias("lists"))
+                 .withColumn("rank", F.row_number().over(most)).where("rank = 1").select("a", "b"))
+        found = _similar(pairs, sets, percent)
+        links = found if links is None else links.unionByName(found)
+        known = components(links)
+        members = posted.join(known, "set", "left").withColumn("component", F.coalesce("component", "set"))
+        mixed_lists = members.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
+        members = saved(members.join(mixed_lists.select("shingle"), "shingle", "left_semi"))
+        if 200 * found.count() <= members.select("set").distinct().count():
+            break  # few sets found company this time, so few pairs are left to skip
     left, right = members.alias("l"), members.alias("r")
     needed = F.ceil(percent * (F.col("l.n") + F.col("r.n")) / (100 + percent))
     rest = left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.set") < F.col("r.set"))
                      & (F.col("l.component") != F.col("r.component"))
-                     & (100 * F.least("l.n", "r.n") >= percent * F.greatest("l.n", "r.n"))
-                     & (F.least(F.col("l.n") - F.col("l.place"), F.col("r.n") - F.col("r.place")) >= needed))
-    more = _similar(rest.select(F.col("l.set").alias("a"), F.col("r.set").alias("b")).distinct(), sets, percent)
+                     & (100 * F.least("l.n", "r.n") >= percent * F.greatest("l.n", "r.n")))
+    # After a pair's last common place in the lists, no more can be common than the shorter rest.
+    room = F.min(F.least(F.col("l.n") - F.col("l.place"), F.col("r.n") - F.col("r.place"))) - 1
+    rest = rest.groupBy(F.col("l.set").alias("a"), F.col("r.set").alias("b")).agg(
+        F.count("*").alias("shared"), F.min(F.least("l.least", "r.least")).alias("least"), room.alias("room"),
+        F.max(needed).alias("needed")).where("shared >= least and shared + room >= needed")
+    more = _similar(rest.select("a", "b"), sets, percent)
     final = components(links.unionByName(more)) if not more.isEmpty() else known
 
     labelled = documents.join(final, "set", "left").withColumn("__of", F.coalesce("component", "set"))

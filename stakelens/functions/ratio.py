@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 # Java regex (ASCII classes): optional padding, sign, mantissa with the point
 # anywhere, optional exponent; or a signed NaN.
 RATIO_TEXT_PATTERN = (
-    r"^\s*[+-]?(([0-9]+(\.[0-9]*)?)|(\.[0-9]+))([eE][+-]?[0-9]+)?\s*$"
-    r"|^\s*[+-]?NaN\s*$"
+    r"^\s*[+-]?(([0-9]+(\.[0-9]*)?)|(\.[0-9]+))([eE][+-]?[0-9]+)?\s*\z"
+    r"|^\s*[+-]?NaN\s*\z"
 )
 
 

@@ -51,15 +51,21 @@ class _Propagator:
                  keys: tuple[str, ...] = ()):
         self.keys = tuple(keys)
         self.edges = materialize(edges.select(*self.keys, "src", "dst", "ratio"))
+        # A round's totals only meet edges to their owner, so only holders that are themselves
+        # held matter before the last step. Persons, the bulk of all holders, are not.
+        held = self.edges.select(*self.keys, F.col("dst").alias("src")).distinct()
+        self.inner = materialize(self.edges.join(held, [*self.keys, "src"], "left_semi"))
         self.skew = skew
         self.checkpoint_every = checkpoint_every
         # Companies held by very many holders (in-degree hubs) are the hot join keys.
         self.hubs = hot_keys(self.edges, "dst", skew) if skew is not None else []
 
-    def extend(self, rel: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    def extend(self, rel: DataFrame, carry: tuple[str, ...] = (), *, held_only: bool = False) -> DataFrame:
         """For each edge ``owner -> via`` and row ``(via, target)`` of ``rel``:
-        ``owner, via, target, ratio = A[owner, via] * rel.ratio`` plus ``carry`` columns."""
-        left = self.edges.select(*self.keys, F.col("src").alias("owner"), F.col("dst").alias("via"),
+        ``owner, via, target, ratio = A[owner, via] * rel.ratio`` plus ``carry`` columns.
+
+        ``held_only`` leaves out owners that nobody holds."""
+        left = (self.inner if held_only else self.edges).select(*self.keys, F.col("src").alias("owner"), F.col("dst").alias("via"),
                                  F.col("ratio").alias("_edge_ratio"))
         right = rel.select(*[F.col(k).alias(f"_rel_{k}") for k in self.keys],
                            F.col("owner").alias("_from"), "target",
@@ -70,24 +76,28 @@ class _Propagator:
         return joined.select(*self.keys, "owner", "via", "target",
                              (F.col("_edge_ratio") * F.col("_rel_ratio")).alias("ratio"), *carry)
 
-    def base(self) -> DataFrame:
+    def base(self, *, held_only: bool = False) -> DataFrame:
         """The one-edge totals ``T_1 = A`` as ``owner, target, ratio``."""
-        return self.edges.select(*self.keys, F.col("src").alias("owner"), F.col("dst").alias("target"),
-                                 "ratio")
+        return (self.inner if held_only else self.edges).select(
+            *self.keys, F.col("src").alias("owner"), F.col("dst").alias("target"), "ratio")
 
     def identity(self) -> DataFrame:
         """``I`` restricted to companies that are held: ``(d, d, 1.0)``."""
         held = self.edges.select(*self.keys, F.col("dst").alias("owner")).distinct()
         return held.select(*self.keys, "owner", F.col("owner").alias("target"), F.lit(1.0).alias("ratio"))
 
-    def reach(self, depth: int, *, with_identity: bool = False) -> DataFrame:
-        """``T_depth = A + ... + A^depth`` (plus ``I`` if asked) as ``owner, target, ratio``."""
-        base = self.base()
+    def reach(self, depth: int, *, with_identity: bool = False, held_only: bool = False) -> DataFrame:
+        """``T_depth = A + ... + A^depth`` (plus ``I`` if asked) as ``owner, target, ratio``.
+
+        With ``held_only``, only for owners that are held; so are all rounds but the last.
+        """
         reach = None
         for k in range(1, depth + 1):
+            inner = held_only or k < depth
+            base = self.base(held_only=inner)
             parts = [base]
             if reach is not None:
-                parts.append(self.extend(reach).select(*self.keys, "owner", "target", "ratio"))
+                parts.append(self.extend(reach, held_only=inner).select(*self.keys, "owner", "target", "ratio"))
             if with_identity and k == depth:
                 parts.append(self.identity())
             if len(parts) == 1:
@@ -141,7 +151,7 @@ def look_through(edges: DataFrame, max_hops: int = DEFAULT_HOPS, *,
     if max_hops == 1:
         return direct_holdings(edges, keys=keys)
     prop = _Propagator(edges, skew, checkpoint_every, keys)
-    through = prop.reach(max_hops - 1, with_identity=True)
+    through = prop.reach(max_hops - 1, with_identity=True, held_only=True)
     return prop.extend(through)
 
 
@@ -153,11 +163,6 @@ def total_holdings(edges: DataFrame, max_hops: int = DEFAULT_HOPS, *,
     return _Propagator(edges, skew, checkpoint_every, keys).reach(max_hops)
 
 
-def totals_from_holdings(holdings: DataFrame) -> DataFrame:
-    """Sums look-through holdings over ``via``."""
-    return holdings.groupBy("owner", "target").agg(F.sum("ratio").alias("ratio"))
-
-
 def direct_and_indirect(edges: DataFrame, max_hops: int = DEFAULT_HOPS, *,
                         skew: SkewPolicy | None = DEFAULT_SKEW) -> DataFrame:
     """Per reachable ``(owner, target)``: the direct stake and the stake through intermediaries.
@@ -171,7 +176,7 @@ def direct_and_indirect(edges: DataFrame, max_hops: int = DEFAULT_HOPS, *,
     direct = prop.base().withColumn("_direct", F.lit(True))
     parts = [direct]
     if max_hops > 1:
-        indirect = prop.extend(prop.reach(max_hops - 1)).select("owner", "target", "ratio")
+        indirect = prop.extend(prop.reach(max_hops - 1, held_only=True)).select("owner", "target", "ratio")
         parts.append(indirect.withColumn("_direct", F.lit(False)))
     rows = reduce(DataFrame.unionByName, parts)
     return rows.groupBy("owner", "target").agg(
@@ -187,19 +192,24 @@ def walk_powers(edges: DataFrame, max_hops: int = DEFAULT_HOPS, *,
     """Per ``(owner, target, hops)``: the ``A^hops`` entry and the number of walks.
 
     ``ratio`` sums the products of walks of exactly ``hops`` edges and
-    ``walks`` counts them (edges with ratio 0.0 count as links). Each power is
-    aggregated before the next join, so counts never enumerate walks.
+    ``walks`` counts them (edges with ratio 0.0 count as links). All powers
+    travel together, told apart by ``hops``, so each further hop costs one join,
+    and they are aggregated before it, so counts never enumerate walks.
     """
     _check_hops(max_hops)
     prop = _Propagator(edges, skew, None)
-    power = prop.base().withColumn("walks", F.lit(1).cast("bigint"))
-    powers = [power.withColumn("hops", F.lit(1))]
-    for k in range(2, max_hops + 1):
-        step = prop.extend(power, carry=("walks",))
-        power = step.groupBy("owner", "target").agg(F.sum("ratio").alias("ratio"),
-                                                    F.sum("walks").alias("walks"))
-        powers.append(power.withColumn("hops", F.lit(k)))
-    return reduce(DataFrame.unionByName, powers).select("owner", "target", "hops", "ratio", "walks")
+    powers = None
+    for k in range(1, max_hops + 1):
+        inner = k < max_hops
+        base = prop.base(held_only=inner).withColumns({"walks": F.lit(1).cast("bigint"), "hops": F.lit(1)})
+        if powers is None:
+            powers = base
+            continue
+        longer = prop.extend(powers, carry=("walks", "hops"), held_only=inner).drop("via")
+        powers = (base.unionByName(longer.withColumn("hops", F.col("hops") + 1))
+                  .groupBy("owner", "target", "hops")
+                  .agg(F.sum("ratio").alias("ratio"), F.sum("walks").alias("walks")))
+    return powers.select("owner", "target", "hops", "ratio", "walks")
 
 
 def holdings_by_hop(edges: DataFrame, max_hops: int = DEFAULT_HOPS, *,

@@ -30,6 +30,7 @@ from stakelens.operators.tables import (
     save_snapshot,
     table_property,
 )
+from stakelens.session import releasing
 from stakelens.sources.holdings import scan_edges, tagged_union
 
 log = logging.getLogger(__name__)
@@ -73,9 +74,9 @@ def run_snapshot(spark: SparkSession, person: DataFrame, company: DataFrame, day
         malformed = malformed_rows_on(person, company, day)
         if malformed:
             raise ValueError(f"{malformed} row(s) of {day} have malformed ratio text; nothing written")
-    snapshot = ownership_snapshot(person, company, day, max_hops=max_hops)
     props = {FINGERPRINT_KEY: f"{fingerprint}/hops={max_hops}"} if fingerprint else None
-    return save_snapshot(snapshot, prefix, day, properties=props)
+    with releasing():
+        return save_snapshot(ownership_snapshot(person, company, day, max_hops=max_hops), prefix, day, properties=props)
 
 
 def malformed_rows_on(person: DataFrame, company: DataFrame, day: str) -> int:
@@ -156,19 +157,15 @@ def stage_snapshots(spark: SparkSession, person: DataFrame, company: DataFrame,
     """Computes the snapshots of ``days`` in one job into ``<prefix>_by_day``.
 
     Returns, per day, the DataFrame of its partition (``id, values``) to copy
-    into the day's own table. On failure returns an empty dict so callers can
-    fall back to one job per day.
+    into the day's own table.
     """
     if not days:
         return {}
     by_day = f"{prefix}_by_day"
-    try:
-        create_partitioned_table(spark, by_day, SNAPSHOTS_BY_DAY_FIELDS, "look-through snapshots by day")
-        listed = spark.createDataFrame([(d,) for d in sorted(set(days))], "dt string")
+    create_partitioned_table(spark, by_day, SNAPSHOTS_BY_DAY_FIELDS, "look-through snapshots by day")
+    listed = spark.createDataFrame([(d,) for d in sorted(set(days))], "dt string")
+    with releasing():
         overwrite_partitions(ownership_snapshots(person, company, listed, max_hops=max_hops), by_day)
-    except Exception as exc:  # the callers run the days one by one instead
-        log.warning("combined snapshot job failed (%s); running days one by one", exc)
-        return {}
     return {d: spark.table(by_day).where(F.col("dt") == F.lit(d)).select("id", "values") for d in set(days)}
 
 
@@ -183,8 +180,7 @@ def backfill(spark: SparkSession, person: DataFrame, company: DataFrame, *,
     ``<prefix>_<day>`` is then copied from its partition. With ``resume``, a
     day whose table already carries the fingerprint of the current input is
     not recomputed, so a restart after a stop continues where it left off and
-    ends with the same tables. Should the combined job fail, the days are run
-    one by one so that one bad day cannot stop the others.
+    ends with the same tables. Any other error stops the job.
     """
     result = BackfillResult()
     fingerprints = day_fingerprints(person, company)
@@ -202,18 +198,8 @@ def backfill(spark: SparkSession, person: DataFrame, company: DataFrame, *,
         return result
     copies = stage_snapshots(spark, person, company, pending, prefix=prefix, max_hops=max_hops)
     for day in pending:
-        fingerprint = fingerprints[day][0]
-        try:
-            if day in copies:
-                props = {FINGERPRINT_KEY: f"{fingerprint}/hops={max_hops}"}
-                save_snapshot(copies[day], prefix, day, properties=props)
-            else:
-                run_snapshot(spark, person, company, day, prefix=prefix, max_hops=max_hops,
-                             fingerprint=fingerprint)
-        except Exception as exc:  # a failed day must not stop the other days
-            result.failed[day] = f"{type(exc).__name__}: {str(exc).splitlines()[0][:300]}"
-            log.warning("day %s failed: %s", day, result.failed[day])
-            continue
+        props = {FINGERPRINT_KEY: f"{fingerprints[day][0]}/hops={max_hops}"}
+        save_snapshot(copies[day], prefix, day, properties=props)
         result.written.append(day)
         result.tables[day] = f"{prefix}_{day}"
     return result
@@ -236,13 +222,14 @@ def run_requests(spark: SparkSession, requests: DataFrame, person: DataFrame, co
     """Executes run requests in submission order; one ``request_id, day, status`` row each.
 
     Status is ``rejected`` for invalid arguments, ``failed`` when the day has
-    malformed ratio text (or the job fails), else ``written``. Every accepted
+    malformed ratio text, else ``written``; any other error stops the job. Every accepted
     request rewrites ``<prefix>_<day>``, so the table ends as the last run's.
     The snapshots of all accepted days are computed once, in one job (see
     ``stage_snapshots``); a day without any rows is written as an empty table.
     """
     checked = validate_requests(requests).select("request_id", "requested_ms", "day").collect()
-    fingerprints = day_fingerprints(person, company)
+    asked = sorted({r["day"] for r in checked if r["day"] is not None})
+    fingerprints = day_fingerprints(*(t.where(F.col("dt").isin(asked)) for t in (person, company)))
     runnable = {r["day"] for r in checked
                 if r["day"] is not None and r["day"] in fingerprints and not fingerprints[r["day"]][1]}
     staged = stage_snapshots(spark, person, company, sorted(runnable), prefix=prefix, max_hops=max_hops)
@@ -256,17 +243,9 @@ def run_requests(spark: SparkSession, requests: DataFrame, person: DataFrame, co
         if malformed:
             outcome.append((r["request_id"], day, "failed"))
             continue
-        try:
-            if fingerprint is None:
-                save_snapshot(spark.createDataFrame([], SNAPSHOT_SCHEMA), prefix, day)
-            elif day in staged:
-                save_snapshot(staged[day], prefix, day,
-                              properties={FINGERPRINT_KEY: f"{fingerprint}/hops={max_hops}"})
-            else:
-                run_snapshot(spark, person, company, day, prefix=prefix, max_hops=max_hops,
-                             fingerprint=fingerprint)
-            outcome.append((r["request_id"], day, "written"))
-        except Exception as exc:  # reported as the request's outcome
-            log.warning("request %s for %s failed: %s", r["request_id"], day, exc)
-            outcome.append((r["request_id"], day, "failed"))
+        if fingerprint is None:
+            save_snapshot(spark.createDataFrame([], SNAPSHOT_SCHEMA), prefix, day)
+        else:
+            save_snapshot(staged[day], prefix, day, properties={FINGERPRINT_KEY: f"{fingerprint}/hops={max_hops}"})
+        outcome.append((r["request_id"], day, "written"))
     return spark.createDataFrame(outcome, "request_id bigint, day string, status string")

@@ -10,9 +10,9 @@ catalog (databases ``eqg_out`` and those named by the specs).
 
 from __future__ import annotations
 
-import hashlib
 import os
 from datetime import date, timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +30,7 @@ from stakelens.operators.tables import (
     save_snapshot,
 )
 from stakelens.plans import daily, publish, reports
-from stakelens.session import shared_folder
+from stakelens.session import releasing, shared_folder
 from stakelens.sources.holdings import (
     COMPANY,
     PERSON,
@@ -50,9 +50,13 @@ MAJORITY = 0.5
 SHIFTS = (-30, -1, 0, 1, 7)
 
 
+#: Stands for the day where the tables are empty; no row has it.
+NO_DAY = "00010102"
+
+
 def _shift(day: str, days: int) -> str:
     d = date(int(day[:4]), int(day[4:6]), int(day[6:8])) + timedelta(days=days)
-    return d.strftime("%Y%m%d")
+    return f"{d.year:04}{d.month:02}{d.day:02}"
 
 
 class _Day:
@@ -61,7 +65,10 @@ class _Day:
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark
         self.person, self.company = read_both(spark, source_dir)
-        self.day = latest_day(self.person, self.company)
+
+    @cached_property
+    def day(self) -> str:
+        return latest_day(self.person, self.company) or NO_DAY
 
     def edges(self, day: str | None = None) -> DataFrame:
         return daily.day_edges(self.person, self.company, day or self.day)
@@ -318,10 +325,10 @@ def adjacent_days_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def request_day_normalization_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each run request's day read with calendar roll-over, and its neighbours."""
     requests = spark.read.parquet(os.path.join(source_dir, "run_requests.parquet"))
-    day = dayf.format_day(dayf.lenient_day("dt"))
-    return requests.select("request_id", "dt", day.alias("day")).select(
-        "request_id", "dt", "day", dayf.day_before("day").alias("day_before"),
-        dayf.day_after("day").alias("day_after"))
+    day = dayf.lenient_day("dt")
+    return requests.select("request_id", "dt", dayf.format_day(day).alias("day"),
+                           dayf.format_day(F.date_sub(day, 1)).alias("day_before"),
+                           dayf.format_day(F.date_add(day, 1)).alias("day_after"))
 
 
 # --- tables -----------------------------------------------------------------------
@@ -408,8 +415,9 @@ def publish_holdings_partition_job(spark: SparkSession, source_dir: str) -> Data
     d = _Day(spark, source_dir)
     name = f"{OUTPUT_DB}.lookthrough_holdings"
     for day in (_shift(d.day, -1), d.day, d.day):
-        publish.publish_partition(lookthrough.look_through(d.edges(day)), name, [day],
-                                  publish.HOLDINGS_FIELDS, "look-through holdings by day")
+        with releasing():
+            publish.publish_partition(lookthrough.look_through(d.edges(day)), name, [day],
+                                      publish.HOLDINGS_FIELDS, "look-through holdings by day")
     return spark.table(name)
 
 
@@ -432,9 +440,10 @@ def ownership_snapshot_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def save_snapshot_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Writes the day's snapshot table twice; the second write replaces the first."""
     d = _Day(spark, source_dir)
-    snapshot = daily.ownership_snapshot(d.person, d.company, d.day)
-    for _ in range(2):
-        name = save_snapshot(snapshot, daily.SNAPSHOT_PREFIX, d.day)
+    with releasing():
+        snapshot = daily.ownership_snapshot(d.person, d.company, d.day)
+        for _ in range(2):
+            name = save_snapshot(snapshot, daily.SNAPSHOT_PREFIX, d.day)
     return spark.table(name)
 
 
@@ -454,12 +463,11 @@ def scheduled_runs_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def edge_ingest_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Streams both tables into typed edges and a quarantine; returns the typed edges.
 
-    Output and checkpoint live in the session's shared folder under a name
-    derived from the source folder, so running again resumes the same
-    stream and finds nothing new.
+    Each run reads the tables from the start into a fresh folder of the
+    session's shared folder. To resume a stream, call ``start_edge_ingest`` with
+    folders of your own.
     """
-    key = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:16]
-    base = shared_folder(spark, "edge_ingest", key)
+    base = shared_folder(spark, "edge_ingest", unique=True)
     sources = {PERSON: holdings_path(source_dir, PERSON), COMPANY: holdings_path(source_dir, COMPANY)}
     run = ingest.start_edge_ingest(spark, sources, os.path.join(base, "typed"),
                                    os.path.join(base, "quarantine"), os.path.join(base, "checkpoint"))

@@ -25,12 +25,12 @@ def person_ids(person: DataFrame, company: DataFrame, day: str) -> DataFrame:
     return persons.distinct().join(companies.distinct(), "owner", "left_anti")
 
 
-def tie_key(ratio: str = "ratio", digits: int = 12) -> F.Column:
-    """The ratio rounded to ``digits`` significant digits, for ranking.
+#: Stakes whose relative difference is at most this count as equal when ranked.
+TIE = 1e-12
 
-    Totals summed in different orders differ in the last bits; ranking on the
-    rounded value makes such near-equal stakes tie, so the tie-break decides.
-    """
+
+def _rounded(ratio: str = "ratio", digits: int = 11) -> F.Column:
+    """The ratio rounded to ``digits`` significant digits, coarser than any tie."""
     r = F.col(ratio)
     scale = F.pow(F.lit(10.0), F.floor(F.log10(F.abs(r))))
     return F.when((r == 0) | F.isnan(r), r).otherwise(F.round(r / scale, digits - 1) * scale)
@@ -39,13 +39,21 @@ def tie_key(ratio: str = "ratio", digits: int = 12) -> F.Column:
 def top_holders(totals: DataFrame, k: int = 10) -> DataFrame:
     """Per target, its ``k`` largest ultimate holders other than itself.
 
-    Ranked by ratio descending (equal to 12 significant digits counts as a
-    tie), ties by owner ascending. The rank filter lets Spark cut each group
-    to ``k`` rows before the shuffle, so a company held by millions still
-    ships at most ``k`` rows per map task.
+    Ranked by ratio descending, ties by owner ascending. Totals summed in
+    different orders differ in their last bits, so a stake ties with the next
+    larger one if they are within ``TIE`` of each other. A first, coarser rank
+    lets Spark cut each group before the shuffle, so a company held by millions
+    ships little more than ``k`` rows per map task.
     """
-    order = Window.partitionBy("target").orderBy(tie_key().desc(), F.asc("owner"))
-    ranked = totals.where(F.col("owner") != F.col("target")).withColumn("rank", F.row_number().over(order))
+    coarse = Window.partitionBy("target").orderBy(_rounded().desc())
+    near = (totals.where(F.col("owner") != F.col("target")).withColumn("_coarse", F.rank().over(coarse))
+            .where(F.col("_coarse") <= k).drop("_coarse"))
+    falling = Window.partitionBy("target").orderBy(F.desc("ratio"), "owner")
+    larger = F.lag("ratio").over(falling)
+    drops = F.coalesce(larger - F.col("ratio") > TIE * F.abs(larger), F.lit(False)).cast("int")
+    tied = near.withColumn("_drops", drops).withColumn("_group", F.sum("_drops").over(
+        falling.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    ranked = tied.withColumn("rank", F.row_number().over(Window.partitionBy("target").orderBy("_group", "owner")))
     return ranked.where(F.col("rank") <= k).select("target", F.col("rank").cast("int"), "owner", "ratio")
 
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -52,17 +54,29 @@ def shared_folder(spark: SparkSession, *parts: str, unique: bool = False) -> str
     return path
 
 
+_materialized: list[DataFrame] = []
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Keeps ``df`` once computed (memory, spilling to disk) for plans that read it many times.
 
     Iterative plans join the same edge set in every round; without this each
     branch would scan and resolve the edges again. Cached blocks lost with an
-    executor are recomputed from lineage. Call ``release`` when done.
+    executor are recomputed from lineage. Jobs that write their result do so
+    within ``releasing``, so that they leave nothing behind.
     """
     if df.storageLevel == StorageLevel.NONE:
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        _materialized.append(df)
     return df
 
 
-def release(df: DataFrame) -> None:
-    df.unpersist(blocking=False)
+@contextmanager
+def releasing() -> Iterator[None]:
+    """Frees what ``materialize`` keeps within the block once the block is over."""
+    before = len(_materialized)
+    try:
+        yield
+    finally:
+        while len(_materialized) > before:
+            _materialized.pop().unpersist(blocking=False)

@@ -39,8 +39,14 @@ def load_source(spark: SparkSession, source: str | DataFrame) -> DataFrame:
 
 
 def read_holdings(spark: SparkSession, source_dir: str, kind: str) -> DataFrame:
-    """All days of one holdings table from a folder of parquet tables."""
-    return spark.read.parquet(holdings_path(source_dir, kind))
+    """All days of one holdings table from a folder of parquet tables.
+
+    Files replaced since an earlier read in this session are read afresh, also
+    where that read was kept in memory.
+    """
+    path = holdings_path(source_dir, kind)
+    spark.catalog.refreshByPath(path)
+    return spark.read.parquet(path)
 
 
 def read_both(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -74,21 +80,12 @@ def tagged_union(person: DataFrame, company: DataFrame) -> DataFrame:
     return tagged(person, PERSON).unionByName(tagged(company, COMPANY))
 
 
-def latest_day(person: DataFrame, company: DataFrame) -> str:
-    """The most recent snapshot day present in either table.
+def latest_day(person: DataFrame, company: DataFrame) -> str | None:
+    """The most recent snapshot day present in either table; None if there is none.
 
     A single aggregate over the ``dt`` column; on tables partitioned by day it
     reads only partition values.
     """
     row = (person.select("dt").unionByName(company.select("dt"))
            .agg(F.max("dt").alias("dt")).first())
-    if row is None or row["dt"] is None:
-        raise ValueError("the holdings tables hold no snapshot day")
     return row["dt"]
-
-
-def all_days(person: DataFrame, company: DataFrame) -> list[str]:
-    """Distinct snapshot days of both tables, in order (one value per day)."""
-    days = (person.select("dt").unionByName(company.select("dt")).distinct()
-            .where(F.col("dt").isNotNull()).orderBy("dt").collect())
-    return [r["dt"] for r in days]

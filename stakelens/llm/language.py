@@ -187,7 +187,8 @@ def labelled_pieces(docs: DataFrame, id_col: str, text_col: str, language_col: s
     docs = docs.where(F.col(language_col).isNotNull() & F.col(text_col).isNotNull())
     counts = docs.groupBy(F.col(language_col).alias("__language")).agg(F.count("*").alias("__rows"))
     draw = F.xxhash64(F.col(id_col), F.lit("sample"))
-    chosen = docs.join(counts, F.col(language_col) == F.col("__language")).where(
+    # One row for each language, so the counts go to the texts.
+    chosen = docs.join(F.broadcast(counts), F.col(language_col) == F.col("__language")).where(
         F.pmod(draw, F.col("__rows")) < per_language)
     start = F.pmod(F.xxhash64(draw), F.greatest(F.lit(1), F.length(text_col) - length)).cast("int") + 1
     rows = chosen.select(draw, F.col("__language").cast("string"), F.substring(F.col(text_col), start, F.lit(length)))

@@ -248,7 +248,8 @@ def judge_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     low, high = F.col("__q")[0], F.col("__q")[1]
     room = F.greatest(F.lit(0.12), width * (high - low))
     inside = F.col("log_perplexity").between(low - room, high + room)
-    return figures.join(bands, "__language", "left").withColumn(
+    # One row for each language, so the bands go to the figures.
+    return figures.join(F.broadcast(bands), "__language", "left").withColumn(
         "kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False))).drop("__q", "__language")
 
 

@@ -134,6 +134,7 @@ def secrets_report(spark: SparkSession, folder: str) -> DataFrame:
 
     spans = F.col("secrets")
     found = find_secrets(docs)
-    counts = [F.size(F.filter(spans, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS[:3]]
+    kinds = F.transform(spans, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in KINDS[:3]]
     known = F.filter(spans, lambda s: s["kind"] != "guess")
     return found.select("doc_id", *counts, F.sha2(listed(known), 256).alias("base_sha256"), listed(spans).alias("spans"))

@@ -8,9 +8,9 @@ lines with equal variants and equal places differ in that word alone, and a line
 equal to another's variant lacks one word of it. Each key only needs its earliest
 line, so no key's lines are ever paired with one another.
 
-Few lines have a near copy, so halves of lines are counted first: a line with one
-word changed keeps one of its halves. Only lines with a repeated half offer
-variants. Repeated halves are marked in a table of fixed size; should it fill up,
+Few lines have a near copy, so larger parts of lines are counted first: a line with
+one word changed stays the same without the quarter that holds it. Only lines with a
+repeated part offer variants. Repeated parts are marked in a table of fixed size; should it fill up,
 more lines offer variants and the result stays the same.
 """
 
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakelens.llm.storage import saved
-from stakelens.llm.words import SPACES, alphabet, mixed, powers, slices, words_of
+from stakelens.llm.words import SPACES, alphabet, joined, mixed, powers, slices, words_of
 
 LETTERS = alphabet(SPACES, fold_case=False)
 _MARK_BITS = 24
@@ -70,40 +70,41 @@ def lines_of(texts: pa.Array, min_words: int) -> Iterator[Lines]:
         yield Lines(low + text[long], number[long], start[long], end[long], sums)
 
 
-def half_keys(lines: Lines) -> np.ndarray:
-    """Four keys for each line: its first and last half, for partners as long as it is and one word shorter."""
+def part_keys(lines: Lines) -> np.ndarray:
+    """Eight keys for each line: the line without each of its quarters, for partners as long and one word shorter."""
     keys = []
     for shorter in (0, 1):
-        half = (lines.end - lines.start - shorter) // 2
-        rest = lines.end - lines.start - shorter - half
-        keys.append(mixed(lines.hashes(lines.start, lines.start + half) + half.astype(np.uint64)))
-        keys.append(mixed(lines.hashes(lines.end - rest, lines.end) - rest.astype(np.uint64)))
+        size = lines.end - lines.start - shorter
+        for quarter in range(4):
+            before, after = size * quarter // 4, size - size * (quarter + 1) // 4
+            left = mixed(lines.hashes(lines.start, lines.start + before) + before.astype(np.uint64))
+            keys.append(joined(left, lines.hashes(lines.end - after, lines.end) + after.astype(np.uint64)))
     return np.stack(keys)
 
 
-def repeated_halves(docs: DataFrame, text_col: str, min_words: int) -> np.ndarray:
-    """Marks the halves that several lines have."""
+def repeated_parts(docs: DataFrame, text_col: str, min_words: int) -> np.ndarray:
+    """Marks the parts that several lines share."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lines in lines_of(batch.column(0), min_words):
-                keys = np.sort(half_keys(lines), axis=0)
+                keys = np.sort(part_keys(lines), axis=0)
                 new = np.concatenate([np.ones((1, keys.shape[1]), bool), keys[1:] != keys[:-1]])
-                halves, counts = np.unique(keys[new], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(halves.view(np.int64)), pa.array(counts.astype(np.int64))],
-                                                 names=["half", "n"])
+                parts, counts = np.unique(keys[new], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(parts.view(np.int64)), pa.array(counts.astype(np.int64))],
+                                                 names=["part", "n"])
 
-    halves = docs.select(text_col).mapInArrow(emit, "half long, n long").groupBy("half").agg(F.sum("n").alias("n"))
-    slot = F.shiftrightunsigned("half", 64 - _MARK_BITS).cast("int")
-    found = halves.where("n > 1").select(slot.alias("slot")).distinct().toArrow()["slot"].to_numpy()
+    parts = docs.select(text_col).mapInArrow(emit, "part long, n long").groupBy("part").agg(F.sum("n").alias("n"))
+    slot = F.shiftrightunsigned("part", 64 - _MARK_BITS).cast("int")
+    found = parts.where("n > 1").select(slot.alias("slot")).distinct().toArrow()["slot"].to_numpy()
     marks = np.zeros(1 << _MARK_BITS, bool)
     marks[found] = True
     return np.packbits(marks)
 
 
 def line_keys(lines: Lines, marks: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, str]]:
-    """Keys of the lines with a repeated half, with the lines they belong to and their role."""
-    slots = (half_keys(lines) >> np.uint64(64 - _MARK_BITS)).astype(np.int64)
+    """Keys of the lines with a repeated part, with the lines they belong to and their role."""
+    slots = (part_keys(lines) >> np.uint64(64 - _MARK_BITS)).astype(np.int64)
     near = np.flatnonzero((marks[slots >> 3] >> (7 - (slots & 7)) & 1).any(axis=0))
     start, end = lines.start[near], lines.end[near]
     yield mixed(lines.hashes(start, end)), near, "line"
@@ -129,7 +130,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     same lines; ids must not be null. Other columns stay; one named like
     ``result`` is replaced.
     """
-    marks = docs.sparkSession.sparkContext.broadcast(repeated_halves(docs, text_col, min_words))
+    marks = docs.sparkSession.sparkContext.broadcast(repeated_parts(docs, text_col, min_words))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -10,7 +10,7 @@ line, so no key's lines are ever paired with one another.
 
 Few lines have a near copy, so larger parts of lines are counted first: a line with
 one word changed stays the same without the quarter that holds it. Only lines with a
-repeated part offer variants. Repeated parts are marked in a table of fixed size; should it fill up,
+part that a different line has too offer variants. Such parts are marked in a table of fixed size; should it fill up,
 more lines offer variants and the result stays the same.
 """
 
@@ -82,32 +82,48 @@ def part_keys(lines: Lines) -> np.ndarray:
     return np.stack(keys)
 
 
-def repeated_parts(docs: DataFrame, text_col: str, min_words: int) -> np.ndarray:
-    """Marks the parts that several lines share."""
+def repeated_parts(docs: DataFrame, text_col: str, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Marks the parts that several lines share, and those that different lines share."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lines in lines_of(batch.column(0), min_words):
-                keys = np.sort(part_keys(lines), axis=0)
-                new = np.concatenate([np.ones((1, keys.shape[1]), bool), keys[1:] != keys[:-1]])
-                parts, counts = np.unique(keys[new], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(parts.view(np.int64)), pa.array(counts.astype(np.int64))],
-                                                 names=["part", "n"])
-
-    parts = docs.select(text_col).mapInArrow(emit, "part long, n long").groupBy("part").agg(F.sum("n").alias("n"))
+                keys = part_keys(lines)
+                whole = np.tile(mixed(lines.hashes(lines.start, lines.end)).view(np.int64), len(keys))
+                number = np.tile(np.arange(len(lines.start)), len(keys))
+                order = np.lexsort([number, keys.ravel()])
+                part, whole, number = keys.ravel()[order], whole[order], number[order]
+                new = np.ones(len(part), bool)
+                new[1:] = part[1:] != part[:-1]
+                first = np.flatnonzero(new)
+                if not len(first):
+                    continue
+                other = new.copy()
+                other[1:] |= number[1:] != number[:-1]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(part[first].view(np.int64)), pa.array(np.add.reduceat(other.astype(np.int64), first)),
+                     pa.array(np.minimum.reduceat(whole, first)), pa.array(np.maximum.reduceat(whole, first))],
+                    names=["part", "n", "low", "high"])
+
+    parts = docs.select(text_col).mapInArrow(emit, "part long, n long, low long, high long").groupBy("part").agg(
+        F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"))
     slot = F.shiftrightunsigned("part", 64 - _MARK_BITS).cast("int")
-    found = parts.where("n > 1").select(slot.alias("slot")).distinct().toArrow()["slot"].to_numpy()
-    marks = np.zeros(1 << _MARK_BITS, bool)
-    marks[found] = True
-    return np.packbits(marks)
+    found = parts.where("n > 1").groupBy(slot.alias("slot")).agg(F.max(F.col("low") < F.col("high")).alias("near")).toArrow()
+    slots, near = found["slot"].to_numpy(), found["near"].to_numpy().astype(bool)
+    tables = []
+    for marked in (slots, slots[near]):
+        marks = np.zeros(1 << _MARK_BITS, bool)
+        marks[marked] = True
+        tables.append(np.packbits(marks))
+    return tables[0], tables[1]
 
 
-def line_keys(lines: Lines, marks: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, str]]:
+def line_keys(lines: Lines, marks: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, str]]:
     """Keys of the lines with a repeated part, with the lines they belong to and their role."""
     slots = (part_keys(lines) >> np.uint64(64 - _MARK_BITS)).astype(np.int64)
-    near = np.flatnonzero((marks[slots >> 3] >> (7 - (slots & 7)) & 1).any(axis=0))
+    again, near = (np.flatnonzero((m[slots >> 3] >> (7 - (slots & 7)) & 1).any(axis=0)) for m in marks)
+    yield mixed(lines.hashes(lines.start[again], lines.end[again])), again, "line"
     start, end = lines.start[near], lines.end[near]
-    yield mixed(lines.hashes(start, end)), near, "line"
     counts = end - start
     place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
     start, end, owner = np.repeat(start, counts), np.repeat(end, counts), np.repeat(near, counts)

@@ -8,10 +8,10 @@ lines with equal variants and equal places differ in that word alone, and a line
 equal to another's variant lacks one word of it. Each key only needs its earliest
 line, so no key's lines are ever paired with one another.
 
-Few lines have a near copy, so larger parts of lines are counted first: a line with
-one word changed stays the same without the quarter that holds it. Only lines with a
-part that a different line has too offer variants. Such parts are marked in a table of fixed size; should it fill up,
-more lines offer variants and the result stays the same.
+Few lines have a near copy, so halves of lines are compared first: one word cannot
+change both. Only lines that share a half with a different line offer variants, and
+exact repeats offer themselves. What these joins find is sent to the texts while it is
+small, and shuffled like any join when it is not.
 """
 
 from __future__ import annotations
@@ -21,14 +21,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakelens.llm.storage import saved
-from stakelens.llm.words import SPACES, alphabet, joined, mixed, powers, slices, words_of
+from stakelens.llm.words import SPACES, alphabet, mixed, powers, slices, words_of
 
 LETTERS = alphabet(SPACES, fold_case=False)
-_MARK_BITS = 24
+#: Stands for the place of the deleted word where none is: the line itself.
+_WHOLE = -1
 
 
 class Lines(NamedTuple):
@@ -70,68 +72,67 @@ def lines_of(texts: pa.Array, min_words: int) -> Iterator[Lines]:
         yield Lines(low + text[long], number[long], start[long], end[long], sums)
 
 
-def part_keys(lines: Lines) -> np.ndarray:
-    """Eight keys for each line: the line without each of its quarters, for partners as long and one word shorter."""
-    keys = []
-    for shorter in (0, 1):
-        size = lines.end - lines.start - shorter
-        for quarter in range(4):
-            before, after = size * quarter // 4, size - size * (quarter + 1) // 4
-            left = mixed(lines.hashes(lines.start, lines.start + before) + before.astype(np.uint64))
-            keys.append(joined(left, lines.hashes(lines.end - after, lines.end) + after.astype(np.uint64)))
-    return np.stack(keys)
+def variants(lines: Lines, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the chosen lines and of each without one word, with their line and the deleted word's place."""
+    start, end = lines.start[chosen], lines.end[chosen]
+    counts = end - start
+    place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    gone = np.repeat(start, counts) + place
+    without = lines.hashes(np.repeat(start, counts), gone) + lines.hashes(gone + 1, np.repeat(end, counts), place)
+    keys = np.concatenate([lines.hashes(start, end), without])
+    return (mixed(keys).view(np.int64), np.concatenate([chosen, np.repeat(chosen, counts)]),
+            np.concatenate([np.full(len(chosen), _WHOLE), place]).astype(np.int32))
 
 
-def repeated_parts(docs: DataFrame, text_col: str, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Marks the parts that several lines share, and those that different lines share."""
+def half_keys(lines: Lines) -> np.ndarray:
+    """Five keys for each line: itself, and both halves as seen by partners as long and one word shorter."""
+    keys = [mixed(lines.hashes(lines.start, lines.end))]
+    for longer in (0, 1):
+        size = lines.end - lines.start - longer
+        half = size // 2
+        tag = size.astype(np.uint64) * np.uint64(2)
+        keys.append(mixed(mixed(lines.hashes(lines.start, lines.start + half)) + tag))
+        keys.append(mixed(mixed(lines.hashes(lines.end - size + half, lines.end)) + tag + np.uint64(1)))
+    return np.stack(keys).view(np.int64)
 
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def lines_with_partners(docs: DataFrame, min_words: int) -> DataFrame:
+    """For each id, the numbers of lines that occur again, and of those that share a half with a different line."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lines in lines_of(batch.column(0), min_words):
-                keys = part_keys(lines)
-                whole = np.tile(mixed(lines.hashes(lines.start, lines.end)).view(np.int64), len(keys))
-                number = np.tile(np.arange(len(lines.start)), len(keys))
-                order = np.lexsort([number, keys.ravel()])
-                part, whole, number = keys.ravel()[order], whole[order], number[order]
-                new = np.ones(len(part), bool)
-                new[1:] = part[1:] != part[:-1]
-                first = np.flatnonzero(new)
-                if not len(first):
-                    continue
-                other = new.copy()
-                other[1:] |= number[1:] != number[:-1]
+                keys = half_keys(lines)
+                _, once, times = np.unique(keys[0], return_index=True, return_counts=True)
+                n = np.zeros((len(keys), len(once)), np.int32)
+                n[0] = times
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(part[first].view(np.int64)), pa.array(np.add.reduceat(other.astype(np.int64), first)),
-                     pa.array(np.minimum.reduceat(whole, first)), pa.array(np.maximum.reduceat(whole, first))],
-                    names=["part", "n", "low", "high"])
-
-    parts = docs.select(text_col).mapInArrow(emit, "part long, n long, low long, high long").groupBy("part").agg(
-        F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"))
-    slot = F.shiftrightunsigned("part", 64 - _MARK_BITS).cast("int")
-    found = parts.where("n > 1").groupBy(slot.alias("slot")).agg(F.max(F.col("low") < F.col("high")).alias("near")).toArrow()
-    slots, near = found["slot"].to_numpy(), found["near"].to_numpy().astype(bool)
-    tables = []
-    for marked in (slots, slots[near]):
-        marks = np.zeros(1 << _MARK_BITS, bool)
-        marks[marked] = True
-        tables.append(np.packbits(marks))
-    return tables[0], tables[1]
-
-
-def line_keys(lines: Lines, marks: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, str]]:
-    """Keys of the lines with a repeated part, with the lines they belong to and their role."""
-    slots = (part_keys(lines) >> np.uint64(64 - _MARK_BITS)).astype(np.int64)
-    again, near = (np.flatnonzero((m[slots >> 3] >> (7 - (slots & 7)) & 1).any(axis=0)) for m in marks)
-    yield mixed(lines.hashes(lines.start[again], lines.end[again])), again, "line"
-    start, end = lines.start[near], lines.end[near]
-    counts = end - start
-    place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    start, end, owner = np.repeat(start, counts), np.repeat(end, counts), np.repeat(near, counts)
-    gone = start + place
-    without = lines.hashes(start, gone) + (lines.sums[end] - lines.sums[gone + 1]) * powers(
-        1 << int(len(lines.sums)).bit_length())[1][start + 1]
-    yield mixed(without), owner, "longer"
-    yield mixed(mixed(without) + place.astype(np.uint64) + np.uint64(1)), owner, "changed"
+                    [pa.array(keys[:, once].ravel()), pa.array(np.tile(keys[0, once], len(keys))), pa.array(n.ravel())],
+                    names=["part", "whole", "n"])
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lines in lines_of(batch.column(1), min_words):
+                keys = half_keys(lines)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys.ravel()), batch.column(0).take(pa.array(np.tile(lines.text, len(keys)))),
+                     pa.array(np.tile(lines.number, len(keys)))], names=["part", "id", "line"])
+
+    near = F.col("low") < F.col("high")
+    shared = saved(docs.select("text").mapInArrow(count, "part long, whole long, n int").groupBy("part").agg(
+        F.min("whole").alias("low"), F.max("whole").alias("high"), F.sum("n").alias("n"))
+        .where(near | (F.col("n") > 1)).select("part", near.alias("near")))
+    id_type = docs.schema["id"].dataType.simpleString()
+    return saved(docs.mapInArrow(place, f"part long, id {id_type}, line long").join(shared, "part").groupBy("id").agg(
+        F.collect_set(F.when(~F.col("near"), F.col("line"))).alias("again"),
+        F.collect_set(F.when(F.col("near"), F.col("line"))).alias("near")))
+
+
+def listed(lines: Lines, numbers: pa.ListArray) -> np.ndarray:
+    """Those of the lines whose numbers their texts' lists hold."""
+    rows, values = pc.list_parent_indices(numbers).to_numpy(), numbers.flatten().to_numpy()
+    wide = np.int64(1 << 32)
+    return np.flatnonzero(np.isin(lines.text * wide + lines.number, rows * wide + values))
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 6,
@@ -146,26 +147,33 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     same lines; ids must not be null. Other columns stay; one named like
     ``result`` is replaced.
     """
-    marks = docs.sparkSession.sparkContext.broadcast(repeated_parts(docs, text_col, min_words))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lines in lines_of(batch.column(1), min_words):
-                for keys, owner, role in line_keys(lines, marks.value):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(keys.view(np.int64)), pa.array([role] * len(keys), pa.string()),
-                         batch.column(0).take(pa.array(lines.text[owner])), pa.array(lines.number[owner])],
-                        names=["key", "role", "id", "line"])
-
-    id_type = docs.select(id_col).schema[0].dataType.simpleString()
-    keys = saved(docs.select(id_col, text_col).mapInArrow(emit, f"key long, role string, id {id_type}, line long"))
-    here = F.struct("id", "line")
-    first = keys.groupBy("key").agg(*(F.min(F.when(F.col("role") == role, here)).alias(f"first_{role}")
-                                      for role in ("line", "longer", "changed")), F.count("*").alias("n")).where("n > 1")
-    earliest = (F.when(F.col("role") == "changed", F.col("first_changed")).when(F.col("role") == "longer", F.col("first_line"))
-                .otherwise(F.least("first_line", "first_longer")))
-    gone = keys.join(first, "key").where(earliest < here).groupBy(F.col("id").alias("__lines_of")).agg(
-        F.collect_set("line").alias("__gone"))
+                near = listed(lines, batch.column(3))
+                again = np.setdiff1d(listed(lines, batch.column(2)), near)
+                keys, owner, place = variants(lines, near)
+                keys = np.concatenate([keys, mixed(lines.hashes(lines.start[again], lines.end[again])).view(np.int64)])
+                owner = np.concatenate([owner, again])
+                place = np.concatenate([place, np.full(len(again), _WHOLE, np.int32)])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys), pa.array(place), batch.column(0).take(pa.array(lines.text[owner])),
+                     pa.array(lines.number[owner])], names=["key", "place", "id", "line"])
+
+    id_type = texts.schema["id"].dataType.simpleString()
+    keys = saved(texts.join(lines_with_partners(texts, min_words), "id").select("id", "text", "again", "near")
+                 .mapInArrow(emit, f"key long, place int, id {id_type}, line long"))
+    shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    keys = saved(keys.join(shared.select("key"), "key"))
+    here, whole = F.struct("id", "line"), F.col("place") == _WHOLE
+    same = keys.groupBy("key", "place").agg(F.min(here).alias("same"))
+    first = same.groupBy("key").agg(F.min("same").alias("any"), F.min(F.when(whole, F.col("same"))).alias("shorter"))
+    earliest = same.join(first, "key").select(
+        "key", "place", F.when(whole, F.col("any")).otherwise(F.least("same", "shorter")).alias("earliest"))
+    gone = keys.join(earliest, ["key", "place"]).where(F.col("earliest") < here).groupBy(
+        F.col("id").alias("__lines_of")).agg(F.collect_set("line").alias("__gone"))
 
     def without(texts: pa.Array, gone: pa.Array) -> pa.Array:
         rows = []

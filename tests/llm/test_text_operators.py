@@ -146,6 +146,40 @@ def test_repeated_lines(spark, none):
     assert remove_repeated_lines(none).count() == 0
 
 
+def within_one_word(a, b):
+    """Whether one word changed, added or left out turns one list of words into the other."""
+    short, long = sorted((a, b), key=len)
+    if len(short) == len(long):
+        return sum(x != y for x, y in zip(a, b)) <= 1
+    return len(long) == len(short) + 1 and any(long[:i] + long[i + 1:] == short for i in range(len(long)))
+
+
+def test_repeated_lines_match_a_comparison_of_all_lines(spark):
+    rng = random.Random(8)
+    texts = []
+    for i in range(60):
+        lines = [" ".join(rng.choices("ab", k=rng.randint(3, 9))) for _ in range(rng.randint(0, 3))]
+        texts.append((i, "\n".join(lines)))
+    expected, seen = {}, []
+    for i, text in texts:
+        kept = []
+        for line in text.split("\n"):
+            words = line.split()
+            if len(words) < 6 or not any(within_one_word(words, other) for other in seen):
+                kept.append(line)
+            if len(words) >= 6:
+                seen.append(words)
+        expected[i] = "\n".join(kept)
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    for threshold in ("-1", "10MB"):  # shuffles both sides of the key join, or sends the keys to the texts
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        try:
+            found = remove_repeated_lines(docs).collect()
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        assert {r.doc_id: r.line_deduplicated.text for r in found} == expected
+
+
 def test_secrets(spark, none):
     # Made-up credentials for the test.
     texts = [(1, 'é token: "abcdef12" password=short'), (2, f"AKIA{'Z9' * 8} {'0f' * 12}"), (3, None), (4, ""),

@@ -49,13 +49,13 @@ def _close(a, b, rel: float) -> bool:
                 return x is y
             if math.isnan(x) or math.isnan(y):
                 return math.isnan(x) and math.isnan(y)
-            return abs(x - y) <= rel * max(1.0, abs(x), abs(y))
+            return math.isclose(x, y, rel_tol=rel, abs_tol=1e-14)
         return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
     return a == b
 
 
 def assert_same_rows(actual: list, expected: list, rel: float = 1e-9) -> None:
-    """Compares two row lists as multisets, floats within ``rel`` (relative, at least absolute)."""
+    """Compares two row lists as multisets, floats within ``rel`` of their size; 1e-14 covers differences of equal sums."""
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 
     def key(row):

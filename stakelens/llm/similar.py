@@ -2,7 +2,7 @@
 
 Documents with equal sets are joined first and go on as one set. Each other set
 enters the index lists of the first shingles in its order: rare ones before
-common ones, and by hash among these. Two sets that are similar enough share a
+common ones, these by frequency, and by hash among equals. Two sets that are similar enough share a
 shingle among those, so only lists with two sets or more matter.
 
 Relations between sets spare most comparisons. First every set is compared with
@@ -28,8 +28,8 @@ from stakelens.llm.storage import saved
 from stakelens.llm.words import SPACES, alphabet, joined, mixed, slices, window_hashes, words_of
 
 LETTERS = alphabet(SPACES, fold_case=True)
-#: Shingles that mark the common ones; any choice gives the same result, at another cost.
-_COMMON, _MARKS = 1 << 16, 1 << 22
+#: Most shingles that are told apart by frequency; any number gives the same result, at another cost.
+_COMMON = 1 << 17
 #: Of a set with mostly rare shingles, so many suffice: similar sets then share at least
 #: half of their rare shingles, and the chance that fewer than 3 are among the 52 smallest is below 1e-12.
 _ENOUGH, _SHARED = 52, 3
@@ -56,45 +56,62 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mixed(mixed(shingles).sum(keepdims=True) + np.uint64(len(shingles)))[0].view(np.int64))
 
 
-def common_shingles(docs: DataFrame, text: Column, size: int) -> np.ndarray:
-    """Marks the low bits of the most frequent shingles' hashes; the table's size is fixed."""
+def common_shingles(docs: DataFrame, text: Column, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent shingles' sorted hashes and how often each was counted, at most ``_COMMON`` of them.
 
-    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    All texts are read, and one occurrence in eight counts. The counts only order
+    the index: they decide how long its lists get, not which documents are linked.
+    """
+
+    def drawn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [window_hashes(words_of(data, bounds, LETTERS).hashes, size)
-                     for _, _, data, bounds in slices(batch.column(0))]
-            hashes = np.sort(np.concatenate(found)) if found else np.zeros(0, np.uint64)
-            starts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])) if len(hashes) else np.zeros(0, int)
-            counts = np.diff(np.append(starts, len(hashes)))
-            often = counts >= 8
-            yield pa.RecordBatch.from_arrays([pa.array(hashes[starts[often]].view(np.int64)),
-                                              pa.array(counts[often].astype(np.int64))], names=["shingle", "n"])
-
-    rows = docs.select(text.alias("text")).mapInArrow(frequent, "shingle long, n long")
-    top = rows.groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(_COMMON)
-    marks = np.zeros(_MARKS, bool)
-    marks[np.array([r[0] for r in top.collect()], np.int64) & (_MARKS - 1)] = True
-    return marks
+            for first, _, data, bounds in slices(batch.column(0)):
+                hashes = window_hashes(words_of(data, bounds, LETTERS).hashes, size)
+                draw = mixed(hashes + np.arange(first, first + len(hashes), dtype=np.uint64) * np.uint64(len(data) | 1))
+                yield pa.RecordBatch.from_arrays([pa.array(hashes[draw & np.uint64(7) == 0].view(np.int64))], names=["shingle"])
+
+    # Steps of a quarter of a power of two find the least count that fits, without a global sort.
+    counted = saved(docs.select(text.alias("text")).mapInArrow(drawn, "shingle long").groupBy("shingle")
+                    .agg(F.count("*").alias("n")).where("n > 2").withColumn("step", F.floor(4 * F.log2("n"))))
+    least, total = None, 0
+    for step, n in sorted(counted.groupBy("step").count().collect(), reverse=True):
+        total += n
+        if total > _COMMON:
+            break
+        least = step
+    top = counted.where(F.col("step") >= F.lit(least)).select("shingle", "n").toPandas()
+    hashes = top["shingle"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    return hashes[order], top["n"].to_numpy(np.int64)[order]
+
+
+def frequencies(shingles: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """How often each shingle was counted; 0 for those that are not common."""
+    hashes, counts = common
+    if not len(hashes):
+        return np.zeros(len(shingles), np.int64)
+    at = np.minimum(np.searchsorted(hashes, shingles), len(hashes) - 1)
+    return np.where(hashes[at] == shingles, counts[at], 0)
 
 
 def indexed(docs: DataFrame, id_col: str, text_col: str, size: int, percent: int) -> DataFrame:
     """Each document's set: its id, its number of shingles, and those under which it is indexed."""
-    marks = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, F.col(text_col), size))
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, F.col(text_col), size))
 
     def describe(texts: pa.Array) -> pa.Array:
         ids, sizes, prefixes, least = [], [], [], []
         for shingles in shingle_sets(texts, size):
             n = len(shingles)
-            common = marks.value[shingles & np.uint64(_MARKS - 1)]
-            rare = shingles[~common]
+            often = frequencies(shingles, common.value)
+            ordered = shingles[np.argsort(often, kind="stable")]
             length = n - -(-percent * n // 100) + 1 if n else 0
-            mostly_rare = 2 * len(rare) >= n >= _ENOUGH
+            mostly_rare = 2 * np.count_nonzero(often == 0) >= n >= _ENOUGH
             if mostly_rare:
                 length = _ENOUGH
             least.append(_SHARED if mostly_rare else 1)
             ids.append(_set_id(shingles) if n else None)
             sizes.append(n)
-            prefixes.append(np.concatenate([rare[:length], shingles[common][:max(0, length - len(rare))]]).view(np.int64))
+            prefixes.append(ordered[:length].view(np.int64))
         bounds = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
         lists = pa.ListArray.from_arrays(bounds, np.concatenate(prefixes) if prefixes else np.zeros(0, np.int64))
         return pa.StructArray.from_arrays([pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),

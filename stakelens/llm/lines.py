@@ -10,7 +10,8 @@ line, so no key's lines are ever paired with one another.
 
 Few lines have a near copy, so halves of lines are compared first: one word cannot
 change both. Only lines that share a half with a different line offer variants, and
-exact repeats offer themselves. What these joins find is sent to the texts while it is
+exact repeats offer themselves. In a line of few words, one word changes too much of
+what it says, so short lines are only compared whole. What these joins find is sent to the texts while it is
 small, and shuffled like any join when it is not.
 """
 
@@ -34,18 +35,24 @@ _WHOLE = -1
 
 
 class Lines(NamedTuple):
-    """Lines of some texts with enough words: their text, number, and words as hashed prefixes."""
+    """Lines of some texts that have a word: their text, number, and words as hashed prefixes."""
 
     text: np.ndarray
     number: np.ndarray
     start: np.ndarray
     end: np.ndarray
     sums: np.ndarray
+    long: np.ndarray  # whether a line has enough words to be compared with one word deleted
 
     def hashes(self, start: np.ndarray, end: np.ndarray, shift: np.ndarray | int = 0) -> np.ndarray:
         """Hash of the words from ``start`` to ``end``, as if they stood at ``start - shift`` in their line."""
         return (self.sums[end] - self.sums[start]) * powers(1 << int(len(self.sums)).bit_length())[1][start - shift]
 
+    def keys(self) -> np.ndarray:
+        """Each whole line's key; those of short lines differ from any longer line's key with a word deleted."""
+        keys = mixed(self.hashes(self.start, self.end))
+        return np.where(self.long, keys, mixed(keys))
+
 
 def lines_of(texts: pa.Array, min_words: int) -> Iterator[Lines]:
     for low, high, data, bounds in slices(texts):
@@ -66,10 +73,10 @@ def lines_of(texts: pa.Array, min_words: int) -> Iterator[Lines]:
         number = np.arange(len(text)) - np.searchsorted(text, text)
         start = np.searchsorted(words.starts, begins)
         end = np.append(start[1:], len(words.starts))
-        long = end - start >= min_words
+        some = end > start
         up = powers(1 << int(len(words.hashes) + 1).bit_length())[0]
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.hashes * up[:len(words.hashes)])])
-        yield Lines(low + text[long], number[long], start[long], end[long], sums)
+        yield Lines(low + text[some], number[some], start[some], end[some], sums, (end - start >= min_words)[some])
 
 
 def variants(lines: Lines, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -85,8 +92,11 @@ def variants(lines: Lines, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 
 def half_keys(lines: Lines) -> np.ndarray:
-    """Five keys for each line: itself, and both halves as seen by partners as long and one word shorter."""
-    keys = [mixed(lines.hashes(lines.start, lines.end))]
+    """Five keys for each line: itself, and both halves as seen by partners as long and one word shorter.
+
+    Only the first is of use for short lines.
+    """
+    keys = [lines.keys()]
     for longer in (0, 1):
         size = lines.end - lines.start - longer
         half = size // 2
@@ -99,6 +109,11 @@ def half_keys(lines: Lines) -> np.ndarray:
 def lines_with_partners(docs: DataFrame, min_words: int) -> DataFrame:
     """For each id, the numbers of lines that occur again, and of those that share a half with a different line."""
 
+    def compared(lines: Lines, keys: np.ndarray) -> np.ndarray:
+        used = np.broadcast_to(lines.long, keys.shape).copy()
+        used[0] = True
+        return used
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lines in lines_of(batch.column(0), min_words):
@@ -106,17 +121,20 @@ def lines_with_partners(docs: DataFrame, min_words: int) -> DataFrame:
                 _, once, times = np.unique(keys[0], return_index=True, return_counts=True)
                 n = np.zeros((len(keys), len(once)), np.int32)
                 n[0] = times
+                used = compared(lines, keys)[:, once]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[:, once].ravel()), pa.array(np.tile(keys[0, once], len(keys))), pa.array(n.ravel())],
-                    names=["part", "whole", "n"])
+                    [pa.array(keys[:, once][used]), pa.array(np.broadcast_to(keys[0, once], used.shape)[used]),
+                     pa.array(n[used])], names=["part", "whole", "n"])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lines in lines_of(batch.column(1), min_words):
                 keys = half_keys(lines)
+                used = compared(lines, keys)
+                line = np.nonzero(used)[1]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.ravel()), batch.column(0).take(pa.array(np.tile(lines.text, len(keys)))),
-                     pa.array(np.tile(lines.number, len(keys)))], names=["part", "id", "line"])
+                    [pa.array(keys[used]), batch.column(0).take(pa.array(lines.text[line])),
+                     pa.array(lines.number[line])], names=["part", "id", "line"])
 
     near = F.col("low") < F.col("high")
     shared = saved(docs.select("text").mapInArrow(count, "part long, whole long, n int").groupBy("part").agg(
@@ -141,7 +159,8 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Lines end at ``\n``. Earlier means a smaller id, or a smaller line number in
     the same text. A line goes if any earlier line, removed or not, is within one
-    word of it. Lines with fewer than ``min_words`` words stay. The struct holds
+    word of it. Where either has fewer than ``min_words`` words, both must have the
+    same words. Lines without a word stay. The struct holds
     ``n_lines``, ``n_removed`` and ``text``. Null texts count as empty, with one
     line. Repeated rows with equal ids count as one document, so they keep the
     same lines; ids must not be null. Other columns stay; one named like
@@ -155,7 +174,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
                 near = listed(lines, batch.column(3))
                 again = np.setdiff1d(listed(lines, batch.column(2)), near)
                 keys, owner, place = variants(lines, near)
-                keys = np.concatenate([keys, mixed(lines.hashes(lines.start[again], lines.end[again])).view(np.int64)])
+                keys = np.concatenate([keys, lines.keys()[again].view(np.int64)])
                 owner = np.concatenate([owner, again])
                 place = np.concatenate([place, np.full(len(again), _WHOLE, np.int32)])
                 yield pa.RecordBatch.from_arrays(

@@ -142,7 +142,7 @@ def test_repeated_lines(spark, none):
     found = remove_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).select(
         "doc_id", "line_deduplicated.text").collect()
     assert {r.doc_id: r.text for r in found} == {
-        1: texts[0][1], 2: "short line\nx", 3: "", 4: texts[3][1], 5: "", 6: "", 7: "\n"}
+        1: texts[0][1], 2: "x", 3: "", 4: texts[3][1], 5: "", 6: "", 7: "\n"}
     assert remove_repeated_lines(none).count() == 0
 
 
@@ -165,10 +165,10 @@ def test_repeated_lines_match_a_comparison_of_all_lines(spark):
         kept = []
         for line in text.split("\n"):
             words = line.split()
-            if len(words) < 6 or not any(within_one_word(words, other) for other in seen):
+            if not words or not any(words == other or min(len(words), len(other)) >= 6 and within_one_word(words, other)
+                                    for other in seen):
                 kept.append(line)
-            if len(words) >= 6:
-                seen.append(words)
+            seen.append(words)
         expected[i] = "\n".join(kept)
     docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
     for threshold in ("-1", "10MB"):  # shuffles both sides of the key join, or sends the keys to the texts

@@ -135,6 +135,18 @@ def test_shards_are_even_and_keep_equal_texts_together(docs, rows, none):
     assert text_shards(none).count() == 0
 
 
+def test_shards_cut_only_groups_larger_than_a_shard(spark):
+    sizes = [250, 90, 60, 45, 40, 30, *[7] * 12, *[2] * 60]  # shards hold 100 rows
+    texts = [f"text {i}" for i, n in enumerate(sizes) for _ in range(n)]
+    texts += [f"single {i}" for i in range(1000 - len(texts))]
+    found = text_shards(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), shards=10).collect()
+    assert set(Counter(r.shard for r in found).values()) == {100}
+    held = {}
+    for row in found:
+        held.setdefault(texts[row.doc_id], set()).add(row.shard)
+    assert len(held.pop("text 0")) == 3 and all(len(shards) == 1 for shards in held.values())
+
+
 def test_repeated_lines(spark, none):
     base = "one two three four five six seven"
     texts = [(1, f"{base}\nshort line"), (2, f"short line\n{base} eight\nx"), (3, base.replace("four", "4")),

@@ -3,9 +3,11 @@
 Three patterns find assigned secrets, cloud access keys and long hexadecimal
 strings. Beyond them, any value that stands where a credential would (after
 ``password:``, ``pwd =``, ``passphrase is`` and the like) is judged by the
-guesses it would take: the cheapest way to cut it into common words, dates,
-repeats, keyboard walks and random characters. Placeholders and plain words are
-cheap and pass; generated values are expensive and are reported.
+guesses it would take: the cheapest way to cut it into common words, other runs
+of letters that read like a word, dates, repeats, keyboard walks and random
+characters. A random character costs more the more kinds of characters the value
+has. Placeholders and plain words are cheap and pass; generated values are
+expensive and are reported, most of them from six characters on if they mix letters and digits.
 """
 
 from __future__ import annotations
@@ -38,6 +40,8 @@ example sample change changeme please your my the this here value string token k
 default none null true false empty required invalid expired optional missing unknown placeholder redacted hidden
 enter insert replace new old reset forgot wrong correct strong weak database server client service account
 email name root guest demo temp temporary system config setting environment variable production development
+protected encrypted generated provided stored shared incorrect mandatory necessary different important available
+settings options header cookie session request response process env self get set not only case sensitive
 """.split()
 
 _RANKS = {word: rank for rank, word in enumerate(COMMON_WORDS, 2)}
@@ -46,8 +50,22 @@ _LEET = str.maketrans("@4831!05$7", "aabeiiosst")
 #: Keys that lie side by side, and characters that people count through.
 _ROWS = ("qwertyuiop", "asdfghjkl", "zxcvbnm", "1234567890", "abcdefghijklmnopqrstuvwxyz")
 _NEXT = {a + b for row in _ROWS for a, b in zip(row, row[1:])}
+#: Letters that often follow each letter within words.
+_FOLLOWS = """
+a:bcdfgiklmnprstuvwy b:aeilorsuy c:acehiklortu d:adegilorsu e:abcdefgilmnopqrstvwxy f:aefilortuy g:aehilnorsu
+h:aeiort i:abcdefgklmnoprstvxz j:aeou k:aeins l:adefilostuy m:abeimopsu n:acdefgiklnostuvy o:abcdefgiklmnoprstuvw
+p:aehiloprstu q:u r:acdefgiklmnoprstuvy s:acefhiklmopqstuwy t:aehilorstuwy u:abcdegilmnprst v:aeio w:aehinors
+x:aceipt y:eilmopst z:aeioz
+""".split()
+_SPELLED = {row[0] + letter for row in _FOLLOWS for letter in row[2:]}
+_LONGEST_SPELLED = 20
+#: Kinds of characters, with how many there are of each; other characters count as a hundred.
+_CLASSES = ((re.compile(r"[a-z]"), 26), (re.compile(r"[A-Z]"), 26), (re.compile(r"[0-9]"), 10),
+            (re.compile(r"[!-/:-@\[-`{-~]"), 32), (re.compile(r"[^!-~]"), 100))
 _DATE = re.compile(r"(?:19|20)\d\d([-/._]?)(?:(?:0?[1-9]|1[0-2])\1(?:0?[1-9]|[12]\d|3[01]))?|"
                    r"(?:0?[1-9]|[12]\d|3[01])([-/._]?)(?:0?[1-9]|1[0-2])\2(?:19|20)\d\d")
+#: A variable's name in a template, such as ``${DB_PASS}``.
+_REFERENCE = re.compile(r"\$?\{+[A-Za-z_][\w.]*\}+", re.ASCII)
 _REPEAT = re.compile(r"(.{1,16}?)\1+", re.DOTALL)
 
 
@@ -62,6 +80,16 @@ def _walk(text: str, at: int) -> int:
     return end
 
 
+def _spelled(text: str, at: int) -> int:
+    """End of the run of letters from ``at`` that reads like a word: in one case, or with a capital first."""
+    end = at + 1
+    while (end < min(len(text), at + _LONGEST_SPELLED) and text[end - 1:end + 1].lower() in _SPELLED
+           and (text[end].islower() or text[at:end].isupper())
+           and (text[end].isupper() or end == at + 1 or text[end - 1].islower())):
+        end += 1
+    return end
+
+
 #: Texts without any of these, or without a long run of hexadecimal digits, skip the slower patterns.
 _HINTS = ("pass", "pwd", "secret", "token", "credential", "key")
 _IS_HEX = bytes(ord("x") if chr(b) in "0123456789abcdef" else ord(" ") for b in range(256))
@@ -73,21 +101,26 @@ def guess_cost(value: str) -> float:
     lower = value.lower()
     plain = lower.translate(_LEET)
     best = [0.0] + [inf] * len(value)
+    random = log10(max(10, sum(size for kind, size in _CLASSES if kind.search(value))))
 
     def offer(start: int, end: int, cost: float) -> None:
         best[end] = min(best[end], best[start] + cost)
 
     for at in range(len(value)):
-        offer(at, at + 1, 1.0)  # a random character: ten guesses
+        offer(at, at + 1, 1.0 if value[at] in "-_.:=/" else random)  # signs that join parts are easy to guess
+        for end in range(at + 4, _spelled(value, at) + 1):
+            offer(at, end, 1 + 0.6 * (end - at - 1))  # four guesses for each letter after the first
         for end in range(at + 2, min(len(value), at + _LONGEST) + 1):
             rank = _RANKS.get(lower[at:end]) or 2 * _RANKS.get(plain[at:end], 0)
             if rank:
                 offer(at, end, log10(rank) + (0 if value[at:end].islower() else log10(2)))
+        if reference := _REFERENCE.match(value, at):
+            offer(at, reference.end(), 3.0)
         if date := _DATE.match(value, at):
             offer(at, date.end(), log10(120 if date.end() - at == 4 else 120 * 366))
         if repeat := _REPEAT.match(value, at):
             unit = len(repeat[1])
-            offer(at, repeat.end(), unit + log10((repeat.end() - at) / unit))
+            offer(at, repeat.end(), unit * random + log10((repeat.end() - at) / unit))
         for end in range(at + 3, _walk(lower, at) + 1):
             offer(at, end, log10(40 * (end - at)))
     return best[-1]
@@ -106,13 +139,14 @@ def secret_spans(text: str, least_cost: float) -> list[tuple[str, int, int]]:
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
-def find_secrets(docs: DataFrame, text_col: str = "text", least_cost: float = 10.0,
+def find_secrets(docs: DataFrame, text_col: str = "text", least_cost: float = 9.0,
                  result: str = "secrets") -> DataFrame:
     """Adds the secrets of each text as an array column ``result`` of (kind, start, end).
 
     Positions count code points and ends are exclusive. ``guess`` spans cover
     values in a credential's place that take at least ``10 ** least_cost``
-    guesses; they may lie within spans of other kinds. Null and empty texts have
+    guesses; they may lie within spans of other kinds. Six letters of one
+    case, or eight digits, are too few for that. Null and empty texts have
     none. Other columns stay; one named like ``result`` is replaced.
     """
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))

@@ -204,6 +204,17 @@ def test_secrets(spark, none):
     assert find_secrets(none).count() == 0
 
 
+def test_short_random_secrets(spark):
+    # Made-up credentials for the test.
+    secrets = ["kT9#vQ2x", "x7Kp2m", "k7x2m9", "q8$Zr!", "xkqzvbnw", "7Gh2kLp9"]
+    plain = ["required", "mountain", "Incorrect", "knowledge", "different", "your-password", "changeme123", "summer2024",
+             "********", "protected", "Password1", "(optional)", "yesterday", "somewhere", "${DB_PASS}"]
+    texts = [(i, f"{'pwd:' if i % 2 else 'the password is'} {value} now") for i, value in enumerate(secrets + plain)]
+    found = find_secrets(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    guessed = {r.text[s.start:s.end] for r in found for s in r.secrets if s.kind == "guess"}
+    assert guessed == set(secrets)
+
+
 def test_languages_and_their_shares_in_mixed_text(docs, rows, none):
     model = train_languages([(lang, text) for i, text, lang, *_ in rows if text and lang and i % 5 and i < 60])
     found = {r.doc_id: r.language for r in identify_languages(docs, model).collect()}

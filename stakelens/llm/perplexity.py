@@ -5,9 +5,9 @@ for each language, and smoothed by modified Kneser-Ney: each order's counts are
 discounted by three constants, and what they free goes to the next lower order,
 whose counts are numbers of different left neighbours. All counting and
 smoothing is done in Spark tables. What scoring needs is then stored as arrays
-sorted by hash. Hashes have ``HASH_BITS`` bits, which bounds the arrays, and so
-what is sent to the tasks, whatever the corpus; n-grams that share a hash share
-its mean.
+sorted by 64-bit keys, one for each n-gram, so an n-gram's value does not depend
+on what else the corpus holds. The arrays grow with the number of different
+n-grams within words, which grows far slower than the corpus.
 
 A text's perplexity is then compared with the middle half of its language's
 texts; those too far above or below are rejected.
@@ -30,7 +30,6 @@ from stakelens.llm.storage import saved
 
 #: Characters in an n-gram: the one that is predicted and those before it in its word.
 ORDER = 5
-HASH_BITS = 22
 _BITS = 12  # for each character; characters 4093 apart share a symbol
 _MASK = (1 << _BITS) - 1
 _START, _END = "\x00", "\x01"
@@ -39,7 +38,7 @@ _FLOOR = float(np.log(2.0 ** -_BITS))
 
 
 class KneserNey(NamedTuple):
-    """Log probabilities of n-grams and log back-off weights of contexts, each sorted by hash."""
+    """Log probabilities of n-grams and log back-off weights of contexts, each sorted by key."""
 
     grams: np.ndarray
     log_p: np.ndarray
@@ -64,12 +63,12 @@ def spelled(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return grams[inside[ORDER - 1:]], word
 
 
-def slot(language: np.ndarray, order: int | np.ndarray, gram: np.ndarray) -> np.ndarray:
-    """``HASH_BITS`` bits of hash for n-grams of an order in a language (given by its own hash)."""
+def gram_key(language: np.ndarray, order: int | np.ndarray, gram: np.ndarray) -> np.ndarray:
+    """64-bit keys for n-grams of an order in a language (given by its own hash); within both, no two are equal."""
     x = gram.astype(np.uint64) + np.asarray(order, np.uint64) * np.uint64(0x9E3779B97F4A7C15) + language.astype(np.uint64)
     for _ in range(2):
         x = (x ^ (x >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
-    return (x >> np.uint64(64 - HASH_BITS)).astype(np.int32)
+    return x.view(np.int64)
 
 
 def gram_counts(docs: DataFrame, text: Column, language: Column) -> DataFrame:
@@ -136,18 +135,18 @@ def smoothed(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def hash_arrays(grams: DataFrame, contexts: DataFrame) -> KneserNey:
-    """Brings the model to the driver as sorted arrays of at most ``2 ** HASH_BITS`` entries each."""
+    """Brings the model to the driver as sorted arrays with one entry for each n-gram or context."""
 
     def place(language: pa.Array, level: pa.Array, gram: pa.Array) -> pa.Array:
-        return pa.array(slot(language.to_numpy(), level.to_numpy(), gram.to_numpy()))
+        return pa.array(gram_key(language.to_numpy(), level.to_numpy(), gram.to_numpy()))
 
     arrays = []
     for table in (grams, contexts):
-        rows = table.select(F.arrow_udf(place, "int")("language", "level", "gram").alias("slot"), "value")
-        found = rows.groupBy("slot").agg(F.avg("value").cast("float").alias("value")).toArrow()
-        slots, values = (found[c].to_numpy() for c in ("slot", "value"))
-        order = np.argsort(slots)
-        arrays += [slots[order], values[order]]
+        found = table.select(F.arrow_udf(place, "long")("language", "level", "gram").alias("key"),
+                             F.col("value").cast("float").alias("value")).toArrow()
+        keys, values = (found[c].to_numpy() for c in ("key", "value"))
+        order = np.argsort(keys)
+        arrays += [keys[order], values[order]]
     return KneserNey(*arrays)
 
 
@@ -166,12 +165,12 @@ def word_log_p(model: KneserNey, language: int, words: list[str]) -> np.ndarray:
     of = np.full(len(distinct), language)
     for order in range(ORDER, 0, -1):
         gram = distinct[open_] & ((1 << _BITS * order) - 1)
-        seen, value = _find(model.grams, model.log_p, slot(of[open_], order, gram))
+        seen, value = _find(model.grams, model.log_p, gram_key(of[open_], order, gram))
         log_p[open_[seen]] += value[seen]
         open_, gram = open_[~seen], gram[~seen]
         if not len(open_):
             break
-        seen, value = _find(model.contexts, model.log_backoff, slot(of[open_], order, gram >> _BITS))
+        seen, value = _find(model.contexts, model.log_backoff, gram_key(of[open_], order, gram >> _BITS))
         log_p[open_] += np.where(seen, value, 0.0)
     log_p[open_] += _FLOOR if len(open_) else 0
     return np.bincount(word, log_p[number], len(words))

@@ -18,7 +18,7 @@ from stakelens.llm.language import train as train_languages
 from stakelens.llm.lines import remove_repeated_lines
 from stakelens.llm.mixing import mix_sources
 from stakelens.llm.passages import remove_repeated_passages
-from stakelens.llm.perplexity import judge_texts
+from stakelens.llm.perplexity import hash_arrays, judge_texts
 from stakelens.llm.sharding import text_shards
 from stakelens.llm.similar import similar_documents
 
@@ -239,6 +239,12 @@ def test_perplexity_rejects_noise(spark, docs, rows, none):
     assert judge_texts(none).count() == 0
 
 
+def test_every_gram_keeps_its_own_value(spark):
+    grams = spark.range(50_000).selectExpr("id % 3 as language", "5 as level", "id as gram", "double(id) as value")
+    model = hash_arrays(grams, grams)
+    assert len(set(model.grams.tolist())) == 50_000 and sorted(model.log_p.tolist()) == list(range(50_000))
+
+
 def test_quality_by_compression():
     rng = random.Random(3)
     good = [" ".join(rng.choices(["river", "stone", "cloud", "under", "green", "walks"], k=80)) for _ in range(60)]

@@ -25,10 +25,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
-    groups = similar_documents(docs.select("doc_id", "text"))
-    spare = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(spare, "doc_id", "left_anti").select(docs.columns)
+    """Keeps one row of each group of near copies, the one with the smallest id; ids may repeat or be null."""
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"))
+    rows = docs.withColumn("__row", key)
+    groups = saved(similar_documents(rows.select("__row", "text"), "__row"))
+    spare = groups.where("component_id <> __row").select("__row").distinct()
+    repeated = groups.where("n_shingles > 0").groupBy("__row").agg(F.count("*").alias("n")).where("n > 1").select("__row")
+    rows = rows.join(spare, "__row", "left_anti")
+    # Only rows that repeat an id and its text are dealt out by key.
+    once = rows.join(repeated, "__row", "left_semi").dropDuplicates(["__row"])
+    return rows.join(repeated, "__row", "left_anti").unionByName(once).select(docs.columns)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

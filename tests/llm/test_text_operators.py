@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_similar
 from stakelens.llm.classifier import probabilities
 from stakelens.llm.classifier import train as train_classifier
 from stakelens.llm.contamination import find_benchmark
@@ -92,6 +93,13 @@ def test_similar_documents(docs, rows, none):
     assert similar_documents(none).count() == 0
 
 
+def test_one_row_of_each_group_stays_where_ids_repeat(spark):
+    first, second, third = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
+    texts = [(1, first), (1, first), (2, first), (2, second), (None, third), (None, third), (None, first), (3, None), (3, None)]
+    found = keep_one_of_similar(spark, spark.createDataFrame(texts, "doc_id long, text string"), "").collect()
+    assert Counter(map(tuple, found)) == Counter([(1, first), (2, second), (None, third), (3, None), (3, None)])
+
+
 def test_benchmark_search(spark, docs, rows, none):
     items = [(1, " ".join(rows[1][1].split()[:20])), (2, "Edit3"), (3, None), (4, ""), (None, "tha tha tha")]
     bench = spark.createDataFrame(items, "item_id long, text string")

@@ -1,10 +1,13 @@
 """Column expressions that read stake ratios stored as text.
 
-Source systems store a held fraction as free text. The accepted grammar is a
-plain decimal number: white space around it, an optional sign, digits on either
-side of the point, an optional exponent, or the word ``NaN``. Everything else
-(``""``, ``12%``, ``0,25``, ``1/3``, full-width digits, ``N/A``) is malformed.
-There is no range check: ``35`` is 35.0 and ``-0.01`` stays negative.
+Source systems store a held fraction as free text. Accepted are an optional sign
+and then a decimal number with the point anywhere and an optional exponent, a
+hexadecimal number with a binary exponent (``0x1.8p-1`` is 0.75), or the words
+``NaN`` and ``Infinity``. A number may end in ``d`` or ``f``, in either case,
+which changes nothing. Characters up to U+0020 around the text are ignored.
+Everything else (``""``, ``12%``, ``0,25``, ``1/3``, ``nan``, full-width digits,
+other white space) is malformed. There is no range check: ``35`` is 35.0 and
+``-0.01`` stays negative.
 """
 
 from __future__ import annotations
@@ -12,12 +15,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Java regex (ASCII classes): optional padding, sign, mantissa with the point
-# anywhere, optional exponent; or a signed NaN.
-RATIO_TEXT_PATTERN = (
-    r"^\s*[+-]?(([0-9]+(\.[0-9]*)?)|(\.[0-9]+))([eE][+-]?[0-9]+)?\s*\z"
-    r"|^\s*[+-]?NaN\s*\z"
-)
+_PADDING = r"[\x00-\x20]*"
+_DECIMAL = r"([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_HEXADECIMAL = r"0[xX]([0-9a-fA-F]+\.?[0-9a-fA-F]*|\.[0-9a-fA-F]+)[pP][+-]?[0-9]+"
+RATIO_TEXT_PATTERN = rf"^{_PADDING}[+-]?(NaN|Infinity|({_DECIMAL}|{_HEXADECIMAL})[dDfF]?){_PADDING}\z"
 
 
 def _as_column(c: Column | str) -> Column:
@@ -42,7 +43,7 @@ def parse_ratio(text: Column | str, *, null_as: float | None = 0.0,
     if on_malformed not in ("fail", "null"):
         raise ValueError("on_malformed must be 'fail' or 'null'")
     text = _as_column(text)
-    stripped = F.regexp_replace(text, r"^\s+|\s+$", "")
+    stripped = F.regexp_replace(text, r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
     value = stripped.try_cast("double")
     if on_malformed == "fail":
         bad = F.raise_error(F.concat(F.lit("malformed stock ratio text: '"), text, F.lit("'")))

@@ -10,9 +10,10 @@ Jobs whose result is a map column or depends on catalog state have no entry.
 
 from __future__ import annotations
 
-# Accepted ratio text (RE2 syntax): padded decimal with optional exponent, or NaN.
-_RATIO_OK = r"regexp_full_match(stock_ratio, '\s*[+-]?(([0-9]+(\.[0-9]*)?)|(\.[0-9]+))([eE][+-]?[0-9]+)?\s*|\s*[+-]?NaN\s*')"
-_RATIO = "CASE WHEN stock_ratio IS NULL THEN 0.0 ELSE TRY_CAST(trim(stock_ratio, ' \t\n\r\f') AS DOUBLE) END"
+# Accepted ratio text (RE2 syntax). DuckDB reads no hexadecimal numbers, so their values have no SQL here.
+_RATIO_OK = r"""regexp_full_match(stock_ratio, '[\x00-\x20]*[+-]?(NaN|Infinity|(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|0[xX]([0-9a-fA-F]+\.?[0-9a-fA-F]*|\.[0-9a-fA-F]+)[pP][+-]?[0-9]+)[dDfF]?)[\x00-\x20]*')"""
+_RATIO = r"""CASE WHEN stock_ratio IS NULL THEN 0.0
+  ELSE TRY_CAST(regexp_replace(stock_ratio, '^[\x00-\x20]+|[dDfF]?[\x00-\x20]*$', '', 'g') AS DOUBLE) END"""
 _MALFORMED = f"(stock_ratio IS NOT NULL AND NOT {_RATIO_OK})"
 _TAGGED = """tagged AS (
   SELECT 'person' AS kind, srcid, dstid, stock_ratio, gmt_modified, dt FROM person_holdings

@@ -7,7 +7,7 @@ same look-through result can feed several reports.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -29,11 +29,10 @@ def person_ids(person: DataFrame, company: DataFrame, day: str) -> DataFrame:
 TIE = 1e-12
 
 
-def _rounded(ratio: str = "ratio", digits: int = 11) -> F.Column:
-    """The ratio rounded to ``digits`` significant digits, coarser than any tie."""
-    r = F.col(ratio)
-    scale = F.pow(F.lit(10.0), F.floor(F.log10(F.abs(r))))
-    return F.when((r == 0) | F.isnan(r), r).otherwise(F.round(r / scale, digits - 1) * scale)
+def _steps(ratio: str, shift: Column) -> list[Column]:
+    """Sort keys that rank ratios in relative steps of 1e-11, moved by ``shift`` steps; NaN first, negatives last."""
+    sign = F.signum(ratio)
+    return [sign.desc(), (sign * F.floor(F.log(F.abs(ratio)) * 1e11 + shift)).desc()]
 
 
 def top_holders(totals: DataFrame, k: int = 10) -> DataFrame:
@@ -43,14 +42,17 @@ def top_holders(totals: DataFrame, k: int = 10) -> DataFrame:
     different orders differ in their last bits, so a stake ties with the next
     larger one if they are within ``TIE`` of each other. A first, coarser rank
     lets Spark cut each group before the shuffle, so a company held by millions
-    ships little more than ``k`` rows per map task.
+    ships little more than ``k`` rows per map task. It is taken twice, in steps
+    half a step apart: stakes that tie share a step in one of them at least.
     """
-    coarse = Window.partitionBy("target").orderBy(_rounded().desc())
-    near = (totals.where(F.col("owner") != F.col("target")).withColumn("_coarse", F.rank().over(coarse))
-            .where(F.col("_coarse") <= k).drop("_coarse"))
+    others = totals.where(F.col("owner") != F.col("target")).select(
+        "target", "owner", "ratio", F.explode(F.array(F.lit(0.0), F.lit(0.5))).alias("_shift"))
+    coarse = Window.partitionBy("target", "_shift").orderBy(*_steps("ratio", F.col("_shift")))
+    near = (others.withColumn("_coarse", F.rank().over(coarse)).where(F.col("_coarse") <= k)
+            .groupBy("target", "owner").agg(F.first("ratio").alias("ratio")))
     falling = Window.partitionBy("target").orderBy(F.desc("ratio"), "owner")
     larger = F.lag("ratio").over(falling)
-    drops = F.coalesce(larger - F.col("ratio") > TIE * F.abs(larger), F.lit(False)).cast("int")
+    drops = F.coalesce((F.col("ratio") != larger) & (F.col("ratio") < larger - TIE * F.abs(larger)), F.lit(False)).cast("int")
     tied = near.withColumn("_drops", drops).withColumn("_group", F.sum("_drops").over(
         falling.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     ranked = tied.withColumn("rank", F.row_number().over(Window.partitionBy("target").orderBy("_group", "owner")))

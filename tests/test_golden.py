@@ -79,8 +79,11 @@ def test_nesting_round_trip(spark):
 
 RATIO_TEXT = [("0.5", 0.5), (" 0.5 ", 0.5), ("5.100E-01", 0.51), ("1e-2", 0.01), ("-0.5", -0.5),
               ("35", 35.0), (".25", 0.25), ("+.5", 0.5), ("5.", 5.0), ("\t0.25\n", 0.25),
-              ("0.33310000000000000719", 0.3331), (None, 0.0)]
-BAD_TEXT = ["", "  ", "12%", "0,25", "1/3", "N/A", "null", "0.5.1", "--", "０.５", "0.5d"]
+              ("0.33310000000000000719", 0.3331), (None, 0.0), ("0.5d", 0.5), ("-.5F", -0.5), ("1e1D", 10.0), ("5.f", 5.0),
+              ("0x1.8p-1", 0.75), ("-0X.8P0f", -0.5), ("0xAp1", 20.0), ("\x00\x1f0.5\x07", 0.5),
+              ("Infinity", float("inf")), (" -Infinity\n", float("-inf"))]
+BAD_TEXT = ["", "  ", "12%", "0,25", "1/3", "N/A", "null", "0.5.1", "--", "０.５", "nan", "inf", "NaNd",
+            "Infinityf", "0x1.8", "0.5dd", "0.5l", "\u00a00.5", "\u30000.5", "0.5\u0085", "."]
 
 
 def test_ratio_text_values(spark):
@@ -137,8 +140,9 @@ def test_lenient_day_reading(spark):
 
 
 def test_epoch_ms_to_day(spark):
-    df = spark.createDataFrame([(-1,), (1704067199999,), (1704067200,), (1764547200,), (None,)], "ms bigint")
+    df = spark.createDataFrame([(-1,), (1704067199999,), (1704067200,), (1764547200,), (None,),
+                                (1764547200000000,), (1764547200000000000,), (-(1 << 63),), (253402214399999,)], "ms bigint")
     got = [r[0] for r in df.select(epoch_ms_to_day("ms")).collect()]
-    assert got == ["19691231", "20231231", "19700120", "19700121", None]
+    assert got == ["19691231", "20231231", "19700120", "19700121", None, None, None, None, "99991230"]
     shanghai = df.select(epoch_ms_to_day("ms", "Asia/Shanghai")).collect()[1][0]
     assert shanghai == "20240101"

@@ -60,13 +60,17 @@ class _Propagator:
         # Companies held by very many holders (in-degree hubs) are the hot join keys.
         self.hubs = hot_keys(self.edges, "dst", skew) if skew is not None else []
 
-    def extend(self, rel: DataFrame, carry: tuple[str, ...] = (), *, held_only: bool = False) -> DataFrame:
+    def extend(self, rel: DataFrame, carry: tuple[str, ...] = (), *, held_only: bool = False,
+               owners: DataFrame | None = None) -> DataFrame:
         """For each edge ``owner -> via`` and row ``(via, target)`` of ``rel``:
         ``owner, via, target, ratio = A[owner, via] * rel.ratio`` plus ``carry`` columns.
 
-        ``held_only`` leaves out owners that nobody holds."""
+        ``held_only`` leaves out owners that nobody holds, and ``owners`` (column ``owner``)
+        all but those listed."""
         left = (self.inner if held_only else self.edges).select(*self.keys, F.col("src").alias("owner"), F.col("dst").alias("via"),
                                  F.col("ratio").alias("_edge_ratio"))
+        if owners is not None:
+            left = left.join(owners, "owner", "left_semi")
         right = rel.select(*[F.col(k).alias(f"_rel_{k}") for k in self.keys],
                            F.col("owner").alias("_from"), "target",
                            F.col("ratio").alias("_rel_ratio"), *carry)
@@ -138,21 +142,23 @@ def merge_holdings(direct: DataFrame, indirect: DataFrame) -> DataFrame:
 
 
 def look_through(edges: DataFrame, max_hops: int = DEFAULT_HOPS, *,
-                 skew: SkewPolicy | None = DEFAULT_SKEW,
+                 owners: DataFrame | None = None, skew: SkewPolicy | None = DEFAULT_SKEW,
                  checkpoint_every: int | None = CHECKPOINT_EVERY, keys: tuple[str, ...] = ()) -> DataFrame:
     """Each owner's stake in every company reachable by 1 to ``max_hops`` edges, split by ``via``.
 
     Columns ``owner, via, target, ratio`` (after any ``keys``, such as
-    ``dt`` for many days at once); unique on the ids. Lineage is cut every
+    ``dt`` for many days at once); unique on the ids. ``owners`` (column
+    ``owner``) limits the result to those listed. Lineage is cut every
     ``checkpoint_every`` rounds when the session names a checkpoint folder
     (only deep runs reach that many rounds).
     """
     _check_hops(max_hops)
     if max_hops == 1:
-        return direct_holdings(edges, keys=keys)
+        direct = direct_holdings(edges, keys=keys)
+        return direct if owners is None else direct.join(owners, "owner", "left_semi").select(direct.columns)
     prop = _Propagator(edges, skew, checkpoint_every, keys)
     through = prop.reach(max_hops - 1, with_identity=True, held_only=True)
-    return prop.extend(through)
+    return prop.extend(through, owners=owners)
 
 
 def total_holdings(edges: DataFrame, max_hops: int = DEFAULT_HOPS, *,

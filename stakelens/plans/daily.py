@@ -14,7 +14,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +27,7 @@ from stakelens.operators.tables import (
     TableField,
     create_partitioned_table,
     overwrite_partitions,
+    quote_table,
     save_snapshot,
     table_property,
 )
@@ -111,12 +112,13 @@ def snapshot_is_current(spark: SparkSession, table: str, fingerprint: str, max_h
 
 @dataclass
 class BackfillResult:
-    """Outcome of a backfill: written tables, days skipped as current, failed days with causes."""
+    """Outcome of a backfill: written tables, days skipped as current, failed days with causes, rows per table."""
 
     written: list[str] = field(default_factory=list)
     skipped: list[str] = field(default_factory=list)
     failed: dict[str, str] = field(default_factory=dict)
     tables: dict[str, str] = field(default_factory=dict)
+    rows: dict[str, int] = field(default_factory=dict)
 
     def holdings(self, spark: SparkSession) -> DataFrame:
         """Flat look-through rows of every day that ran, with its ``dt``."""
@@ -174,8 +176,8 @@ def backfill(spark: SparkSession, person: DataFrame, company: DataFrame, *,
              resume: bool = True) -> BackfillResult:
     """Runs the snapshot job for every day present in either table.
 
-    A day with malformed ratio text gets no table and is reported as failed;
-    the others still run. All pending days are computed in one plan and
+    A day with malformed ratio text gets no table, also where an earlier run
+    had written one, and is reported as failed; the others still run. All pending days are computed in one plan and
     written to ``<prefix>_by_day`` (partitioned by day); each day's table
     ``<prefix>_<day>`` is then copied from its partition. With ``resume``, a
     day whose table already carries the fingerprint of the current input is
@@ -189,9 +191,11 @@ def backfill(spark: SparkSession, person: DataFrame, company: DataFrame, *,
         if malformed:
             result.failed[day] = f"{malformed} row(s) with malformed ratio text"
             log.warning("day %s not run: %s", day, result.failed[day])
+            spark.sql(f"DROP TABLE IF EXISTS {quote_table(f'{prefix}_{day}')}")
         elif resume and snapshot_is_current(spark, f"{prefix}_{day}", fingerprint, max_hops):
             result.skipped.append(day)
             result.tables[day] = f"{prefix}_{day}"
+            result.rows[day] = spark.table(result.tables[day]).count()
         else:
             pending.append(day)
     if not pending:
@@ -199,7 +203,9 @@ def backfill(spark: SparkSession, person: DataFrame, company: DataFrame, *,
     copies = stage_snapshots(spark, person, company, pending, prefix=prefix, max_hops=max_hops)
     for day in pending:
         props = {FINGERPRINT_KEY: f"{fingerprints[day][0]}/hops={max_hops}"}
-        save_snapshot(copies[day], prefix, day, properties=props)
+        counted = Observation()
+        save_snapshot(copies[day].observe(counted, F.count("*").alias("rows")), prefix, day, properties=props)
+        result.rows[day] = counted.get["rows"]
         result.written.append(day)
         result.tables[day] = f"{prefix}_{day}"
     return result

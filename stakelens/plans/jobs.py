@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from stakelens.functions import days as dayf
 from stakelens.operators import edges as edge_ops
-from stakelens.operators import history, lookthrough, nesting, quality
+from stakelens.operators import components, control, history, impact, lookthrough, nesting, quality
 from stakelens.operators.tables import (
     TableField,
     align_to_table,
@@ -29,7 +29,7 @@ from stakelens.operators.tables import (
     replace_table,
     save_snapshot,
 )
-from stakelens.plans import daily, publish, reports
+from stakelens.plans import daily, loads, publish, refresh, reports
 from stakelens.session import releasing, shared_folder
 from stakelens.sources.holdings import (
     COMPANY,
@@ -48,6 +48,8 @@ DEEP_WALK_DEPTH = 8
 TOP_K = 10
 MAJORITY = 0.5
 SHIFTS = (-30, -1, 0, 1, 7)
+#: Days reviewed unless another is given: control and groups, and chains of any length.
+REVIEW_DAY, CHAIN_DAY = "20261203", "20261204"
 
 
 #: Stands for the day where the tables are empty; no row has it.
@@ -59,6 +61,10 @@ def _shift(day: str, days: int) -> str:
     return f"{d.year:04}{d.month:02}{d.day:02}"
 
 
+def _named(raw: DataFrame) -> DataFrame:
+    return raw.where("srcid is not null and dstid is not null")
+
+
 class _Day:
     """The tables of a folder and the day a job reports on."""
 
@@ -78,6 +84,22 @@ class _Day:
         return edge_ops.union_edges(edge_ops.parse_edges(scan_edges(self.person, d)),
                                     edge_ops.parse_edges(scan_edges(self.company, d)))
 
+    def named_edges(self, day: str) -> DataFrame:
+        """Resolved edges of ``day`` without rows that miss an id, which name no one."""
+        return edge_ops.resolve_parallel_edges(edge_ops.union_edges(
+            *(edge_ops.parse_edges(_named(scan_edges(t, day))) for t in (self.person, self.company))))
+
+    def company_edges(self, day: str) -> DataFrame:
+        """Resolved edges of ``day`` between named companies."""
+        return edge_ops.resolve_parallel_edges(edge_ops.parse_edges(_named(scan_edges(self.company, day))))
+
+    def runnable(self, *, named: bool = False) -> tuple[DataFrame, DataFrame]:
+        """The days without malformed ratio text (``dt``), and their resolved edges."""
+        tagged = self.tagged()
+        listed = [(r["dt"],) for r in quality.runnable_days(tagged).where("dt is not null").orderBy("dt").collect()]
+        days = self.spark.createDataFrame(listed, "dt string")
+        return days, reports.daily_resolved_edges(_named(tagged) if named else tagged, days)
+
     def tagged(self) -> DataFrame:
         return tagged_union(self.person, self.company)
 
@@ -194,6 +216,50 @@ def attach_holdings_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return nesting.attach_to_vertices(edge_ops.graph_vertices(e), nesting.direct_holdings_map(e))
 
 
+# --- control, groups and rings -------------------------------------------------
+
+def company_control_job(spark: SparkSession, source_dir: str, day: str = REVIEW_DAY) -> DataFrame:
+    """Who controls which company on ``day`` by majority, directly or jointly through others."""
+    return control.company_control(_Day(spark, source_dir).named_edges(day))
+
+
+def control_changes_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ultimate control over companies gained and lost from each runnable day to the next."""
+    d = _Day(spark, source_dir)
+    days, edges = d.runnable(named=True)
+    return control.control_changes(control.company_control(edges, keys=("dt",)), days)
+
+
+def corporate_groups_job(spark: SparkSession, source_dir: str, day: str = REVIEW_DAY) -> DataFrame:
+    """Each company's group on ``day``: all companies joined by majority stakes between them."""
+    return components.corporate_groups(_Day(spark, source_dir).company_edges(day))
+
+
+def ownership_rings_job(spark: SparkSession, source_dir: str, day: str = CHAIN_DAY) -> DataFrame:
+    """Companies that own parts of one another in a circle on ``day``."""
+    return components.ownership_rings(_Day(spark, source_dir).company_edges(day))
+
+
+# --- what changed stakes affect ---------------------------------------------------
+
+def late_correction_impact_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Owners whose holdings of a runnable day rest on stakes corrected after it."""
+    d = _Day(spark, source_dir)
+    _, edges = d.runnable()
+    late = quality.late_rows(d.tagged()).select(
+        "dt", *(F.coalesce(old, F.lit(0).cast("bigint")).alias(new) for old, new in (("srcid", "src"), ("dstid", "dst"))))
+    days = edges.select("dt").distinct()
+    return impact.late_correction_impact(edges, late.join(F.broadcast(days), "dt", "left_semi"))
+
+
+def refresh_holdings_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keeps ``eqg_out.current_holdings`` up to date through all runnable days."""
+    days, edges = _Day(spark, source_dir).runnable()
+    name = f"{OUTPUT_DB}.current_holdings"
+    refresh.refresh_holdings(edges, [r["dt"] for r in days.collect()], name)
+    return spark.table(name)
+
+
 # --- reports on look-through results ------------------------------------------
 
 def top_holders_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -278,9 +344,17 @@ def stake_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- data quality ----------------------------------------------------------------
 
 def edge_ratio_validation_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows that break the daily job, written to ``eqg_out.edge_quarantine`` and returned."""
+    """Rows that break the daily job, written to ``eqg_out.invalid_edges`` and returned."""
     rows = quality.quarantine_rows(_Day(spark, source_dir).tagged())
-    return spark.table(replace_table(rows, f"{OUTPUT_DB}.edge_quarantine"))
+    return spark.table(replace_table(rows, f"{OUTPUT_DB}.invalid_edges"))
+
+
+def holdings_partition_quarantine_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publishes the rows that break the daily job by day and source, emptying repaired partitions."""
+    d = _Day(spark, source_dir)
+    name = f"{OUTPUT_DB}.edge_quarantine"
+    publish.publish_quarantine(spark, d.person, d.company, name)
+    return spark.table(name)
 
 
 def partition_health_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -453,6 +527,12 @@ def ownership_backfill_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily.backfill(spark, d.person, d.company).holdings(spark)
 
 
+def load_run_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs the edge publication and the backfill over all days and reports each unit of work."""
+    d = _Day(spark, source_dir)
+    return loads.run_loads(spark, d.person, d.company, f"{OUTPUT_DB}.typed_edges", f"{OUTPUT_DB}.load_report")
+
+
 def scheduled_runs_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Executes the submitted run requests and reports each one's outcome."""
     d = _Day(spark, source_dir)

@@ -54,6 +54,21 @@ def shared_folder(spark: SparkSession, *parts: str, unique: bool = False) -> str
     return path
 
 
+def written(df: DataFrame) -> DataFrame:
+    """Writes ``df`` as Parquet in the shared folder and returns the written table.
+
+    For searches whose number of rounds depends on the data: each round reads
+    what the last one wrote, so plans don't grow, and a lost executor costs no
+    earlier round. Spark removes the files when the application ends.
+    """
+    spark = df.sparkSession
+    path = shared_folder(spark, "rounds", unique=True)
+    df.write.parquet(path)
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 _materialized: list[DataFrame] = []
 
 

@@ -30,7 +30,7 @@ from stakelens.llm.words import SPACES, alphabet, joined, mixed, slices, window_
 LETTERS = alphabet(SPACES, fold_case=True)
 #: Most shingles that are told apart by frequency; any number gives the same result, at another cost.
 _COMMON = 1 << 17
-#: Of a set with mostly rare shingles, so many suffice: similar sets then share at least
+#: Of a large set with mostly rare shingles, so many suffice: similar sets then share at least
 #: half of their rare shingles, and the chance that fewer than 3 are among the 52 smallest is below 1e-12.
 _ENOUGH, _SHARED = 52, 3
 
@@ -105,7 +105,7 @@ def indexed(docs: DataFrame, id_col: str, text_col: str, size: int, percent: int
             often = frequencies(shingles, common.value)
             ordered = shingles[np.argsort(often, kind="stable")]
             length = n - -(-percent * n // 100) + 1 if n else 0
-            mostly_rare = 2 * np.count_nonzero(often == 0) >= n >= _ENOUGH
+            mostly_rare = length > _ENOUGH and 2 * np.count_nonzero(often == 0) >= n
             if mostly_rare:
                 length = _ENOUGH
             least.append(_SHARED if mostly_rare else 1)
@@ -208,7 +208,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             break  # few sets found company this time, so few pairs are left to skip
     left, right = members.alias("l"), members.alias("r")
     needed = F.ceil(percent * (F.col("l.n") + F.col("r.n")) / (100 + percent))
-    rest = left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.set") < F.col("r.set"))
+    # From the first shingle that two sets share, both must go on for as many as they need in common.
+    early = (F.least("l.least", "r.least") > 1) | (F.least(F.col("l.n") - F.col("l.place"), F.col("r.n") - F.col("r.place")) >= needed)
+    rest = left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.set") < F.col("r.set")) & early
                      & (F.col("l.component") != F.col("r.component"))
                      & (100 * F.least("l.n", "r.n") >= percent * F.greatest("l.n", "r.n")))
     # After a pair's last common place in the lists, no more can be common than the shorter rest.

@@ -59,6 +59,8 @@ x:aceipt y:eilmopst z:aeioz
 """.split()
 _SPELLED = {row[0] + letter for row in _FOLLOWS for letter in row[2:]}
 _LONGEST_SPELLED = 20
+#: Longer walks count as several; those that go round in circles also count as repeats.
+_LONGEST_WALK = 64
 #: Kinds of characters, with how many there are of each; other characters count as a hundred.
 _CLASSES = ((re.compile(r"[a-z]"), 26), (re.compile(r"[A-Z]"), 26), (re.compile(r"[0-9]"), 10),
             (re.compile(r"[!-/:-@\[-`{-~]"), 32), (re.compile(r"[^!-~]"), 100))
@@ -71,10 +73,10 @@ _REPEAT = re.compile(r"(.{1,16}?)\1+", re.DOTALL)
 
 def _walk(text: str, at: int) -> int:
     """End of the keyboard walk or count that starts at ``at``."""
-    end = at + 1
+    end, most = at + 1, min(len(text), at + _LONGEST_WALK)
     for pair in (lambda a, b: a + b, lambda a, b: b + a):
         to = at + 1
-        while to < len(text) and pair(text[to - 1], text[to]) in _NEXT:
+        while to < most and pair(text[to - 1], text[to]) in _NEXT:
             to += 1
         end = max(end, to)
     return end
@@ -96,17 +98,31 @@ _IS_HEX = bytes(ord("x") if chr(b) in "0123456789abcdef" else ord(" ") for b in
 
 
 @lru_cache(maxsize=10_000)
-def guess_cost(value: str) -> float:
-    """The decimal logarithm of the guesses needed for ``value``, by its cheapest segmentation."""
+def guess_cost(value: str, enough: float = inf) -> float:
+    """The decimal logarithm of the guesses needed for ``value``, by its cheapest segmentation.
+
+    A cost of ``enough`` or more may come out as infinite. Costs only grow along a
+    value, so the search goes on only from places below that; on long random
+    values it thus ends after a few characters.
+    """
     lower = value.lower()
     plain = lower.translate(_LEET)
     best = [0.0] + [inf] * len(value)
     random = log10(max(10, sum(size for kind, size in _CLASSES if kind.search(value))))
 
+    reached = 0  # the furthest place that costs less than enough
+
     def offer(start: int, end: int, cost: float) -> None:
+        nonlocal reached
         best[end] = min(best[end], best[start] + cost)
+        if best[end] < enough:
+            reached = max(reached, end)
 
     for at in range(len(value)):
+        if at > reached:
+            return inf
+        if best[at] >= enough:
+            continue
         offer(at, at + 1, 1.0 if value[at] in "-_.:=/" else random)  # signs that join parts are easy to guess
         for end in range(at + 4, _spelled(value, at) + 1):
             offer(at, end, 1 + 0.6 * (end - at - 1))  # four guesses for each letter after the first
@@ -133,7 +149,7 @@ def secret_spans(text: str, least_cost: float) -> list[tuple[str, int, int]]:
     if any(hint in lower for hint in _HINTS):
         spans += [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
         spans += [("guess", *m.span(1)) for m in _CONTEXT.finditer(text)
-                  if guess_cost(m[1].rstrip(".!?)")) >= least_cost]
+                  if guess_cost(m[1].rstrip(".!?)"), least_cost) >= least_cost]
     if b"x" * 24 in text.encode("utf-8", "replace").translate(_IS_HEX):
         spans += [("hex", *m.span()) for m in _HEX.finditer(text)]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -212,6 +213,20 @@ def test_secrets(spark, none):
     assert find_secrets(none).count() == 0
 
 
+def test_long_values_cost_as_much_and_take_no_time():
+    rng = random.Random(6)
+    for kinds in ("ab1-", "0123456789", "pasword", "qwertyuiop2024/"):
+        for _ in range(200):
+            value = "".join(rng.choices(kinds, k=rng.randint(1, 14)))
+            whole = guess_cost(value)
+            for enough in (3.0, 9.0):
+                assert min(guess_cost(value, enough), enough) == min(whole, enough)
+    start = time.process_time()
+    for unit in ("=", "a", "ab1", "0123456789", "x7Kp2m", "password", "2024-01-02", "qwerty/"):
+        guess_cost(unit * (1_000_000 // len(unit)), 9.0)
+    assert time.process_time() - start < 16
+
+
 def test_short_random_secrets(spark):
     # Made-up credentials for the test.
     secrets = ["kT9#vQ2x", "x7Kp2m", "k7x2m9", "q8$Zr!", "xkqzvbnw", "7Gh2kLp9"]

@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakelens.operators.skew import SkewPolicy, hot_keys, salted_join
@@ -285,3 +285,26 @@ def holding_walks(edges: DataFrame, max_hops: int = DEFAULT_HOPS, *,
         walks.append(walk)
     return (reduce(DataFrame.unionByName, walks)
             .select("owner", "path", F.size("path").alias("hops"), "ratio"))
+
+
+def strongest_chains(edges: DataFrame, k: int = 3, max_hops: int = DEFAULT_HOPS, *,
+                     skew: SkewPolicy | None = DEFAULT_SKEW) -> DataFrame:
+    """Per ``(owner, target)``, the ``k`` walks of 1 to ``max_hops`` edges with the largest products of ratios.
+
+    Ratios must be positive. Returns ``owner, target, rank, ratio, path`` with
+    ``path`` as in ``holding_walks``. A strong chain goes on, after its first edge,
+    along one of the strongest from there, so each round keeps ``k`` chains per
+    pair and never lists all walks.
+    """
+    _check_hops(max_hops)
+    prop = _Propagator(edges, skew, None)
+    best = Window.partitionBy("owner", "target").orderBy(F.desc("ratio"), "path")
+    chains = None
+    for hop in range(1, max_hops + 1):
+        inner = hop < max_hops
+        found = prop.base(held_only=inner).withColumn("path", F.array("target"))
+        if chains is not None:
+            longer = prop.extend(chains, carry=("path",), held_only=inner)
+            found = found.unionByName(longer.select("owner", "target", "ratio", F.concat(F.array("via"), "path").alias("path")))
+        chains = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return chains.select("owner", "target", "rank", "ratio", "path")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 from datetime import date, timedelta
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +40,7 @@ from stakelens.sources.holdings import (
     scan_edges,
     tagged_union,
 )
-from stakelens.streaming import ingest
+from stakelens.streaming import ingest, resolve
 
 OUTPUT_DB = "eqg_out"
 WALK_DEPTH = 5
@@ -84,14 +84,14 @@ class _Day:
         return edge_ops.union_edges(edge_ops.parse_edges(scan_edges(self.person, d)),
                                     edge_ops.parse_edges(scan_edges(self.company, d)))
 
-    def named_edges(self, day: str) -> DataFrame:
-        """Resolved edges of ``day`` without rows that miss an id, which name no one."""
-        return edge_ops.resolve_parallel_edges(edge_ops.union_edges(
-            *(edge_ops.parse_edges(_named(scan_edges(t, day))) for t in (self.person, self.company))))
+    def named_edges(self, day: str, *, positive: bool = False, companies_only: bool = False) -> DataFrame:
+        """Resolved edges of ``day`` without rows that miss an id, which name no one.
 
-    def company_edges(self, day: str) -> DataFrame:
-        """Resolved edges of ``day`` between named companies."""
-        return edge_ops.resolve_parallel_edges(edge_ops.parse_edges(_named(scan_edges(self.company, day))))
+        ``positive`` also leaves out rows whose ratio is NaN or not above 0, before one per stake is chosen.
+        """
+        tables = (self.company,) if companies_only else (self.person, self.company)
+        typed = reduce(edge_ops.union_edges, (edge_ops.parse_edges(_named(scan_edges(t, day))) for t in tables))
+        return edge_ops.resolve_parallel_edges(typed.where((F.col("ratio") > 0) & ~F.isnan("ratio")) if positive else typed)
 
     def runnable(self, *, named: bool = False) -> tuple[DataFrame, DataFrame]:
         """The days without malformed ratio text (``dt``), and their resolved edges."""
@@ -232,12 +232,22 @@ def control_changes_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def corporate_groups_job(spark: SparkSession, source_dir: str, day: str = REVIEW_DAY) -> DataFrame:
     """Each company's group on ``day``: all companies joined by majority stakes between them."""
-    return components.corporate_groups(_Day(spark, source_dir).company_edges(day))
+    return components.corporate_groups(_Day(spark, source_dir).named_edges(day, companies_only=True))
 
 
 def ownership_rings_job(spark: SparkSession, source_dir: str, day: str = CHAIN_DAY) -> DataFrame:
     """Companies that own parts of one another in a circle on ``day``."""
-    return components.ownership_rings(_Day(spark, source_dir).company_edges(day))
+    return components.ownership_rings(_Day(spark, source_dir).named_edges(day, positive=True, companies_only=True))
+
+
+def related_companies_job(spark: SparkSession, source_dir: str, day: str = CHAIN_DAY) -> DataFrame:
+    """Pairs of companies on ``day`` with a common holder of a quarter or more of both."""
+    return reports.related_companies(lookthrough.total_holdings(_Day(spark, source_dir).named_edges(day)))
+
+
+def strongest_chains_job(spark: SparkSession, source_dir: str, day: str = CHAIN_DAY) -> DataFrame:
+    """The three ownership chains that carry most of each owner's stake in each company on ``day``."""
+    return lookthrough.strongest_chains(_Day(spark, source_dir).named_edges(day, positive=True))
 
 
 # --- what changed stakes affect ---------------------------------------------------
@@ -553,3 +563,13 @@ def edge_ingest_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:
                                    os.path.join(base, "quarantine"), os.path.join(base, "checkpoint"))
     run.await_termination()
     return ingest.read_ingested(spark, os.path.join(base, "typed"))
+
+
+def resolved_edges_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streams both tables and keeps each stake's valid ratio; returns the state after all rows."""
+    base = shared_folder(spark, "edge_resolution", unique=True)
+    sources = {PERSON: holdings_path(source_dir, PERSON), COMPANY: holdings_path(source_dir, COMPANY)}
+    changes = os.path.join(base, "changes")
+    resolve.start_edge_resolution(spark, sources, changes, os.path.join(base, "quarantine"),
+                                  os.path.join(base, "checkpoint")).await_termination()
+    return resolve.read_resolved(spark, changes)

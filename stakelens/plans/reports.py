@@ -85,6 +85,19 @@ def majority_holders(totals: DataFrame, threshold: float = 0.5) -> DataFrame:
         .select("owner", "target", "ratio")
 
 
+def related_companies(totals: DataFrame, threshold: float = 0.25) -> DataFrame:
+    """Pairs of companies with a common holder of at least ``threshold`` of both.
+
+    Columns ``company_a`` (the smaller id), ``company_b`` and ``shared_holders``. A
+    total counts up to 1e-9 below the threshold, for rounding; NaN and a company's
+    stake in itself don't. Only significant stakes are joined, of which the
+    holders of one company can have few.
+    """
+    large = totals.where((F.col("owner") != F.col("target")) & (F.col("ratio") >= threshold - 1e-9) & ~F.isnan("ratio"))
+    a, b = (large.select("owner", F.col("target").alias(c)) for c in ("company_a", "company_b"))
+    return a.join(b, "owner").where("company_a < company_b").groupBy("company_a", "company_b").agg(F.count("*").alias("shared_holders"))
+
+
 def holdings_of(totals: DataFrame, owners: DataFrame) -> DataFrame:
     """Totals restricted to the given owners (column ``owner``)."""
     return totals.join(owners.select("owner"), "owner", "left_semi").select("owner", "target", "ratio")

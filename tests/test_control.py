@@ -11,9 +11,10 @@ import pytest
 from stakelens.operators.components import corporate_groups, ownership_rings
 from stakelens.operators.control import company_control, control_changes
 from stakelens.operators.impact import affected_owners, late_correction_impact
-from stakelens.operators.lookthrough import look_through
+from stakelens.operators.lookthrough import look_through, strongest_chains
 from stakelens.operators.skew import SkewPolicy
 from stakelens.plans.refresh import refreshed
+from stakelens.plans.reports import related_companies
 
 EDGES = "src bigint, dst bigint, ratio double"
 DAILY = "dt string, " + EDGES
@@ -133,6 +134,30 @@ def test_late_corrections_match_all_walks(spark):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+@pytest.mark.parametrize("seed", range(2))
+def test_strongest_chains_are_the_first_of_all_walks(spark, seed):
+    rng = random.Random(seed)
+    stakes = {k: rng.choice([0.1, 0.3, 0.5, 0.9, 1.5]) for k in random_stakes(rng, 8, 16)}
+    products = defaultdict(dict)
+    for walk in walks(list(stakes), 5):
+        products[walk[0][0], walk[-1][1]][tuple(b for _, b in walk)] = math.prod(stakes[e] for e in walk)
+    found = defaultdict(dict)
+    for r in strongest_chains(spark.createDataFrame([(*k, r) for k, r in stakes.items()], EDGES)).collect():
+        assert r.ratio == pytest.approx(products[r.owner, r.target][tuple(r.path)])
+        found[r.owner, r.target][r.rank] = (tuple(r.path), r.ratio)
+    assert found.keys() == products.keys()
+    for pair, ranked in found.items():
+        best = sorted(products[pair].values(), reverse=True)[:3]
+        assert [ranked[i + 1][1] for i in range(len(ranked))] == pytest.approx(best) and len({p for p, _ in ranked.values()}) == len(best)
+
+
+def test_related_companies(spark):
+    totals = [(1, 10, 0.25), (1, 11, 0.25 - 5e-10), (1, 12, 0.2), (2, 10, 0.9), (2, 11, 0.9), (10, 10, 1.0), (10, 11, 0.5),
+              (3, 12, float("nan")), (3, 10, 0.5), (4, 11, 0.3), (4, 13, 0.3), (4, 14, 0.3)]
+    found = related_companies(spark.createDataFrame(totals, "owner bigint, target bigint, ratio double"))
+    assert {tuple(r) for r in found.collect()} == {(10, 11, 2), (11, 13, 1), (11, 14, 1), (13, 14, 1)}
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_refreshed_holdings_equal_a_full_run(spark, seed):
     rng = random.Random(seed)

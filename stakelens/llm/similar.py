@@ -29,7 +29,7 @@ from stakelens.llm.words import SPACES, alphabet, joined, mixed, slices, window_
 
 LETTERS = alphabet(SPACES, fold_case=True)
 #: Most shingles that are told apart by frequency; any number gives the same result, at another cost.
-_COMMON = 1 << 17
+_COMMON = 1 << 20
 #: Of a large set with mostly rare shingles, so many suffice: similar sets then share at least
 #: half of their rare shingles, and the chance that fewer than 3 are among the 52 smallest is below 1e-12.
 _ENOUGH, _SHARED = 52, 3

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from stakelens.functions import days as dayf
 from stakelens.operators import edges as edge_ops
-from stakelens.operators import components, control, history, impact, lookthrough, nesting, quality
+from stakelens.operators import components, control, converged, history, impact, lookthrough, nesting, quality
 from stakelens.operators.tables import (
     TableField,
     align_to_table,
@@ -250,6 +250,11 @@ def strongest_chains_job(spark: SparkSession, source_dir: str, day: str = CHAIN_
     return lookthrough.strongest_chains(_Day(spark, source_dir).named_edges(day, positive=True))
 
 
+def converged_holdings_job(spark: SparkSession, source_dir: str, day: str = CHAIN_DAY) -> DataFrame:
+    """Each owner's full stake on ``day`` over chains of any length; null where loops leave none."""
+    return converged.converged_holdings(_Day(spark, source_dir).named_edges(day, positive=True))
+
+
 # --- what changed stakes affect ---------------------------------------------------
 
 def late_correction_impact_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -328,7 +328,8 @@ def company_subscribed_ratio_job(spark: SparkSession, source_dir: str) -> DataFr
 def _two_days(d: "_Day") -> tuple[str, DataFrame]:
     before = _shift(d.day, -1)
     days = d.spark.createDataFrame([(before,), (d.day,)], "dt string")
-    return before, reports.daily_resolved_edges(d.tagged(), days)
+    # Named in the filter, not only joined, so that the scans skip all other days.
+    return before, reports.daily_resolved_edges(d.tagged().where(F.col("dt").isin(before, d.day)), days)
 
 
 def holdings_day_over_day_job(spark: SparkSession, source_dir: str) -> DataFrame:

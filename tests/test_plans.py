@@ -30,3 +30,10 @@ def test_reports_have_no_python_or_cartesian_steps(spark):
 def test_top_holders_limits_groups_before_the_shuffle(spark):
     text = plan_text(jobs.top_holders_job(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in text
+
+
+def test_comparing_two_days_reads_no_others(spark):
+    for job in (jobs.holdings_day_over_day_job, jobs.edge_changes_day_over_day_job):
+        scans = [line for line in job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString().splitlines()
+                 if "FileScan" in line]
+        assert scans and all("In(dt, [20261204,20261205])" in line for line in scans)

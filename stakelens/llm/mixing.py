@@ -54,7 +54,8 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, max
 
 
 def _rate(tilt: Column, size: Column, max_copies: int) -> Column:
-    return max_copies / (1 + F.exp(-F.greatest(F.lit(-700.0), F.least(F.lit(700.0), tilt * size))) * (max_copies - 1))
+    """Copies of a document on average: one without a tilt, or half of one where one is the most."""
+    return max_copies / (1 + F.exp(-F.greatest(F.lit(-700.0), F.least(F.lit(700.0), tilt * size))) * max(max_copies - 1, 1))
 
 
 def _tilts(counts: DataFrame, targets: DataFrame, max_copies: int, rounds: int) -> DataFrame:

@@ -1,13 +1,14 @@
-"""Rejecting texts whose spelling is too surprising, or not surprising enough, for their language.
+"""Rejecting texts that are too surprising, or not surprising enough, for their language.
 
-An n-gram model of the characters in words is counted over all documents, one
-for each language, and smoothed by modified Kneser-Ney: each order's counts are
+An n-gram model of characters is counted over all documents, one for each
+language. Its n-grams run on from each word into the next, so the order of words
+counts too. It is smoothed by modified Kneser-Ney: each order's counts are
 discounted by three constants, and what they free goes to the next lower order,
 whose counts are numbers of different left neighbours. All counting and
 smoothing is done in Spark tables. What scoring needs is then stored as arrays
 sorted by 64-bit keys, one for each n-gram, so an n-gram's value does not depend
 on what else the corpus holds. The arrays grow with the number of different
-n-grams within words, which grows far slower than the corpus.
+n-grams, which grows far slower than the corpus.
 
 A text's perplexity is then compared with the middle half of its language's
 texts; those too far above or below are rejected.
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 from stakelens.llm.storage import saved
 
-#: Characters in an n-gram: the one that is predicted and those before it in its word.
+#: Characters in an n-gram: the one that is predicted and those before it, the end of the word before included.
 ORDER = 5
 _BITS = 12  # for each character; characters 4093 apart share a symbol
 _MASK = (1 << _BITS) - 1
@@ -46,17 +47,26 @@ class KneserNey(NamedTuple):
     log_backoff: np.ndarray
 
 
+def in_sequence(words: list[str]) -> list[str]:
+    """A text's words, each behind ``ORDER - 1`` characters that hold the end of the word before it."""
+    before = [f"{w[2 - ORDER:].rjust(ORDER - 2, _START)}{_END}" for w in words[:-1]]
+    return list(map(str.__add__, [_START * (ORDER - 1), *before], words))
+
+
 def spelled(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The packed n-gram that ends at each character of each word and at its end, and the word's number."""
-    text = "".join([f"{_START * (ORDER - 1)}{w}{_END}" for w in words])
+    """The packed n-gram that ends at each character of each word and at its end, and the word's number.
+
+    Words come as ``in_sequence`` gives them.
+    """
+    text = "".join([f"{w}{_END}" for w in words])
     chars = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32).astype(np.int64)
-    lengths = np.fromiter(map(len, words), np.int64, len(words)) + ORDER
+    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
     ends = np.cumsum(lengths)
     inside = np.ones(len(chars), bool)
     starts = ends - lengths
     for i in range(ORDER - 1):
         inside[starts + i] = False
-    symbols = np.where(inside, chars % (_MASK - 2) + 2, 0)
+    symbols = np.where(inside | (chars > 1), chars % (_MASK - 2) + 2, chars)
     symbols[ends - 1] = 1
     grams = reduce(lambda g, i: (g[:-1] << _BITS) | symbols[i:], range(1, ORDER), symbols) if len(words) else symbols
     word = np.repeat(np.arange(len(words)), lengths - ORDER + 1)
@@ -78,7 +88,7 @@ def gram_counts(docs: DataFrame, text: Column, language: Column) -> DataFrame:
         for batch in batches:
             words: dict[int, Counter] = {}
             for text, of in zip(batch.column(0), batch.column(1).to_pylist()):
-                words.setdefault(of, Counter()).update(_WORD.findall(text.as_py() or ""))
+                words.setdefault(of, Counter()).update(in_sequence(_WORD.findall(text.as_py() or "")))
             for of, counter in words.items():
                 listed = list(counter)
                 for low in range(0, len(listed), 1 << 17):
@@ -98,7 +108,7 @@ def smoothed(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Modified Kneser-Ney over all orders: tables of (language, level, gram, log_p) and (…, context, log_backoff)."""
     levels = {ORDER: saved(counts)}
     for order in range(ORDER - 1, 0, -1):
-        # Lower orders count different left neighbours; n-grams at a word's start have only one, so they keep counts.
+        # Lower orders count different left neighbours; n-grams with nothing before them have only one, so they keep counts.
         suffix = F.col("gram").bitwiseAND((1 << _BITS * order) - 1)
         at_start = F.shiftright("gram", _BITS * (order - 1)) == 0
         levels[order] = saved(levels[order + 1].groupBy("language", suffix.alias("gram")).agg(
@@ -158,7 +168,7 @@ def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.
 
 
 def word_log_p(model: KneserNey, language: int, words: list[str]) -> np.ndarray:
-    """The log probability of each word's spelling, backing off where an n-gram was never seen."""
+    """The log probability of each word (see ``in_sequence``), backing off where an n-gram was never seen."""
     grams, word = spelled(words)
     distinct, number = np.unique(grams, return_inverse=True)
     log_p, open_ = np.zeros(len(distinct)), np.arange(len(distinct))
@@ -210,13 +220,14 @@ def score_texts(docs: DataFrame, model: KneserNey, text: Column, language: Colum
         for low in range(0, len(texts), 512):
             part = [t.as_py() or "" for t in texts[low:low + 512]]
             found, of = [_WORD.findall(t) for t in part], languages[low:low + 512].to_pylist()
+            placed = list(map(in_sequence, found))
             for language in set(of):
                 own = known.setdefault(language, {})
-                new = list(set().union(*(w for w, x in zip(found, of) if x == language)) - own.keys())
+                new = list(set().union(*(w for w, x in zip(placed, of) if x == language)) - own.keys())
                 own.update(zip(new, word_log_p(sent.value, language, new).tolist()))
-            for text, words, language in zip(part, found, of):
+            for text, words, sequence, language in zip(part, found, placed, of):
                 row = text_figures(text, words)
-                total = sum(map(known[language].__getitem__, words))
+                total = sum(map(known[language].__getitem__, sequence))
                 row["log_perplexity"] = -total / (row["word_chars"] + len(words)) if words else None
                 rows.append(row)
         return pa.array(rows, kind)

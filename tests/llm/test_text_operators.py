@@ -136,6 +136,16 @@ def test_mixing_meets_its_targets(docs, rows, none):
     assert mix_sources(none).count() == 0
 
 
+@pytest.mark.parametrize("share", [0.1, 0.6])
+def test_mixing_without_repeats_meets_its_targets(docs, share):
+    found = mix_sources(docs, share=share, max_copies=1).collect()
+    for source in {r.source for r in found}:
+        own = [r for r in found if r.source == source]
+        assert {r.mix.copies for r in own} <= {0, 1}
+        taken = sum(r.mix["size"] * r.mix.copies for r in own)
+        assert abs(taken - own[0].mix.target) <= max(r.mix["size"] for r in own)
+
+
 def test_shards_are_even_and_keep_equal_texts_together(docs, rows, none):
     found = text_shards(docs, shards=3).collect()
     slots = {s: sorted(r.slot for r in found if r.shard == s) for s in range(3)}
@@ -262,6 +272,26 @@ def test_perplexity_rejects_noise(spark, docs, rows, none):
     assert judge_texts(none).count() == 0
 
 
+def test_words_out_of_order_surprise(spark):
+    """Made-up sentences whose words follow one another by a rule, and the same words shuffled."""
+    rng = random.Random(3)
+    after = {w: rng.sample(range(60), 6) for w in range(60)}
+    names = ["".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(60)]
+
+    def walk():
+        at, out = rng.randrange(60), []
+        for _ in range(150):
+            out.append(names[at])
+            at = rng.choice(after[at])
+        return out
+    texts = [walk() for _ in range(80)]
+    shuffled = [rng.sample(t, len(t)) for t in texts[:4]]
+    rows = [(i, " ".join(t), "aa", None, 0) for i, t in enumerate(texts + shuffled)]
+    found = {r.doc_id: r for r in judge_texts(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert max(found[i].log_perplexity for i in range(80)) < min(found[i].log_perplexity for i in range(80, 84))
+    assert all(found[i].kept == (i < 80) for i in range(84))
+
+
 def test_every_gram_keeps_its_own_value(spark):
     grams = spark.range(50_000).selectExpr("id % 3 as language", "5 as level", "id as gram", "double(id) as value")
     model = hash_arrays(grams, grams)

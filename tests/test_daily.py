@@ -52,6 +52,25 @@ def test_backfill_reports_failed_days_and_resumes(spark, tables):
     assert staged == {"20240101", "20240103"}
 
 
+def test_backfill_computes_one_day_at_a_time_and_stores_it_once(spark, tables, monkeypatch):
+    days = []
+    monkeypatch.setattr(daily, "ownership_snapshot", lambda p, c, day, real=daily.ownership_snapshot, **kw: days.append(day) or real(p, c, day, **kw))
+    done = daily.backfill(spark, *tables, prefix="single")
+    assert days == ["20240101", "20240103"] and done.rows == {"20240101": 4, "20240103": 3}
+    assert spark.catalog.getTable("single_by_day").tableType == "VIEW"
+    assert {(r.dt, r.n) for r in spark.sql("SELECT dt, count(*) AS n FROM single_by_day GROUP BY dt").collect()} == set(done.rows.items())
+
+
+def test_requested_days_are_computed_once_each(spark, tables, monkeypatch):
+    days = []
+    monkeypatch.setattr(daily, "ownership_snapshot", lambda p, c, day, real=daily.ownership_snapshot, **kw: days.append(day) or real(p, c, day, **kw))
+    requests = spark.createDataFrame([(i, d, "t", "v1", i) for i, d in enumerate(["20240103", "20240101", "20240103"])],
+                                     "request_id bigint, dt string, test string, version string, requested_ms bigint")
+    assert daily.run_requests(spark, requests, *tables, prefix="once").where("status = 'written'").count() == 3
+    assert days == ["20240103", "20240101"]
+    assert not spark.catalog.tableExists("once_by_day") and spark.table("once_20240103").count() == 3
+
+
 def test_run_requests_validate_and_report(spark, tables):
     requests = spark.createDataFrame([
         (1, "20240101", "t", "v1", 0), (2, "20240102", "t", "v1", 1), (3, "2024-01-01", "t", "v1", 2),

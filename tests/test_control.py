@@ -80,6 +80,16 @@ def test_control_matches_brute_force_and_days_stay_apart(spark):
     assert control_changes(control, spark.createDataFrame([("d0",)], "dt string")).count() == 0
 
 
+def test_control_writes_each_new_pair_only(spark, monkeypatch):
+    from stakelens.operators import control
+    sizes = []
+    monkeypatch.setattr(control, "written", lambda df, write=control.written: [out := write(df), sizes.append(out.count())][0])
+    chain = spark.createDataFrame([(i, i + 1, 0.6) for i in range(12)], EDGES)
+    assert company_control(chain).count() == 12 * 13 // 2
+    # Each pair is written as found and as new; rounds that wrote all pairs again would take several times as many rows.
+    assert sum(sizes) <= 12 + 2 * 12 * 13 // 2
+
+
 def test_groups_and_rings_match_brute_force(spark):
     rng = random.Random(2)
     for stakes in (random_stakes(rng, 60, 70), random_stakes(rng, 12, 30), {(1, 1): 0.9, (2, 3): 0.4}):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -71,6 +73,16 @@ def test_requested_days_are_computed_once_each(spark, tables, monkeypatch):
     assert not spark.catalog.tableExists("once_by_day") and spark.table("once_20240103").count() == 3
 
 
+def test_repeated_requests_leave_no_copies(spark, tables, monkeypatch):
+    copies = []
+    monkeypatch.setattr(daily, "written", lambda df, write=daily.written: copies.append(write(df)) or copies[-1])
+    requests = spark.createDataFrame([(i, "20240103", "t", "v1", i) for i in range(3)],
+                                     "request_id bigint, dt string, test string, version string, requested_ms bigint")
+    daily.run_requests(spark, requests, *tables, prefix="again")
+    assert len(copies) == 2 and spark.table("again_20240103").count() == 3
+    assert not any(os.path.exists(f.removeprefix("file:").removeprefix("//")) for c in copies for f in c.inputFiles())
+
+
 def test_run_requests_validate_and_report(spark, tables):
     requests = spark.createDataFrame([
         (1, "20240101", "t", "v1", 0), (2, "20240102", "t", "v1", 1), (3, "2024-01-01", "t", "v1", 2),

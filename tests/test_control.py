@@ -80,6 +80,21 @@ def test_control_matches_brute_force_and_days_stay_apart(spark):
     assert control_changes(control, spark.createDataFrame([("d0",)], "dt string")).count() == 0
 
 
+def test_control_rounds_leave_no_tables_and_days_are_summed_one_by_one(spark, monkeypatch):
+    from stakelens.operators import control
+    tables, removed = [], []
+    monkeypatch.setattr(control, "written", lambda df, write=control.written: tables.append(write(df)) or tables[-1])
+    monkeypatch.setattr(control, "discard", lambda df, drop=control.discard: removed.append(df) or drop(df))
+    chain = [(d, i, i + 1, 0.6) for d in ("d0", "d1") for i in range(int(d[1]), 6)]
+    found = company_control(spark.createDataFrame(chain, DAILY), keys=("dt",))
+    rounds = len(tables)
+    # Sums and pairs found are gone after their round; stakes, minorities and each round's new pairs stay.
+    assert sum(any(t is r for r in removed) for t in tables) == 2 * (rounds - 3) // 3
+    days = control.ultimate_control(found, ["d0", "d1"])
+    assert [{r.dt for r in t.collect()} for t in tables[rounds:]] == [{"d0"}, {"d1"}]
+    assert {(r.dt, r.controller) for r in days.collect()} == {("d0", 0), ("d1", 1)} and days.count() == 6 + 5
+
+
 def test_control_writes_each_new_pair_only(spark, monkeypatch):
     from stakelens.operators import control
     sizes = []

@@ -21,3 +21,14 @@ def test_order_of_nan_infinite_zero_and_negative_stakes(spark):
     totals = spark.createDataFrame([(10 - i, 1, r) for i, r in enumerate(stakes)], TOTALS).repartition(3)
     for k in range(1, 8):
         assert [r.owner for r in top_holders(totals, k).orderBy("rank").collect()] == [10 - i for i in range(k)]
+
+
+def exchanges(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_top_holders_ship_each_stake_once(spark):
+    # 3 ties with the second largest stake, although a step of the coarse rank lies between them.
+    totals = spark.createDataFrame([(9, 1, 0.5), (8, 1, 0.2), (3, 1, 0.2 * (1 - 5e-13)), (1, 1, 0.1), (2, 1, 0.19)], TOTALS).repartition(3)
+    assert [r.owner for r in top_holders(totals, 2).orderBy("rank").collect()] == [9, 3]
+    assert exchanges(top_holders(totals)) == 1

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from stakelens.plans.reports import top_holders
+from stakelens.plans.reports import related_companies, top_holders
 
 TOTALS = "owner bigint, target bigint, ratio double"
 
@@ -32,3 +32,10 @@ def test_top_holders_ship_each_stake_once(spark):
     totals = spark.createDataFrame([(9, 1, 0.5), (8, 1, 0.2), (3, 1, 0.2 * (1 - 5e-13)), (1, 1, 0.1), (2, 1, 0.19)], TOTALS).repartition(3)
     assert [r.owner for r in top_holders(totals, 2).orderBy("rank").collect()] == [9, 3]
     assert exchanges(top_holders(totals)) == 1
+
+
+def test_related_companies_use_the_totals_once(spark):
+    totals = spark.createDataFrame([(1, 10, 0.5), (1, 11, 0.5), (1, 12, 0.5)], TOTALS).repartition("owner")
+    found = related_companies(totals)
+    # One exchange deals out the totals by owner, the other sums the pairs.
+    assert exchanges(found) == 2 and found.count() == 3

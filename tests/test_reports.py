@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from stakelens.operators.history import changes_between_days
+from stakelens.operators.lookthrough import total_holdings
 from stakelens.plans.reports import related_companies, top_holders
 
 TOTALS = "owner bigint, target bigint, ratio double"
@@ -39,3 +41,12 @@ def test_related_companies_use_the_totals_once(spark):
     found = related_companies(totals)
     # One exchange deals out the totals by owner, the other sums the pairs.
     assert exchanges(found) == 2 and found.count() == 3
+
+
+def test_totals_of_two_days_are_compared_where_they_were_summed(spark):
+    edges = spark.createDataFrame([(d, 1, 2, r) for d, r in (("a", 0.5), ("b", 0.6))] + [(d, 2, 3, 0.5) for d in "ab"],
+                                  "dt string, src bigint, dst bigint, ratio double")
+    totals = total_holdings(edges, keys=("dt",))
+    found = changes_between_days(totals, ["owner", "target"], "a", "b", rel_tol=1e-9)
+    assert exchanges(found) == exchanges(totals)
+    assert {(r.owner, r.target, r.change) for r in found.collect()} == {(1, 2, "changed"), (1, 3, "changed")}

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import defaultdict
 
 import pytest
 
-from stakelens.operators.lookthrough import holding_walks, reachability
+from stakelens.operators.lookthrough import holding_walks, reachability, strongest_chains
 from stakelens.operators.skew import SkewPolicy
 
 EDGES = "src bigint, dst bigint, ratio double"
@@ -46,3 +47,18 @@ def test_the_last_walks_stay_where_they_are_found(spark):
     # Each further round adds the same steps: the walks found before are not found again.
     counts = [exchanges(holding_walks(edges, hops)) for hops in (3, 4, 5)]
     assert counts[2] - counts[1] == counts[1] - counts[0]
+
+
+def test_chains_of_owners_with_one_stake(spark):
+    # 1 holds only 2, which is in a loop that gains: its second chain back to 2 is worth more than the stake itself.
+    stakes = {(1, 2): 0.5, (2, 3): 2.0, (3, 2): 1.5, (4, 2): 0.5, (4, 3): 0.1}
+    found = {(r.owner, r.target, r.rank): (tuple(r.path), r.ratio)
+             for r in strongest_chains(spark.createDataFrame([(*k, r) for k, r in stakes.items()], EDGES), 2, 4).collect()}
+    expected = defaultdict(list)
+    for walk, ratio in all_walks(stakes, 4).items():
+        expected[walk[0], walk[-1]].append((-ratio, walk[1:]))
+    assert found.keys() == {(*pair, i + 1) for pair, chains in expected.items() for i in range(min(2, len(chains)))}
+    for (owner, target, rank), (path, ratio) in found.items():
+        worth, best = sorted(expected[owner, target])[rank - 1]
+        assert path == best and math.isclose(ratio, -worth)
+    assert found[1, 2, 1] == ((2, 3, 2), 1.5)

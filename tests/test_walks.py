@@ -10,8 +10,10 @@ import pytest
 
 from stakelens.operators.lookthrough import holding_walks, reachability, strongest_chains
 from stakelens.operators.skew import SkewPolicy
+from stakelens.plans.reports import company_holder_counts
 
 EDGES = "src bigint, dst bigint, ratio double"
+TOTALS = "owner bigint, target bigint, ratio double"
 
 
 def exchanges(df) -> int:
@@ -62,3 +64,15 @@ def test_chains_of_owners_with_one_stake(spark):
         worth, best = sorted(expected[owner, target])[rank - 1]
         assert path == best and math.isclose(ratio, -worth)
     assert found[1, 2, 1] == ((2, 3, 2), 1.5)
+
+
+def test_holder_counts_leave_totals_where_they_were_summed(spark):
+    edges = spark.createDataFrame([(1, 10, 0.5), (2, 10, 0.1), (10, 10, 0.2), (10, 11, 0.5), (11, 11, 1.0), (12, 12, 1.0)], EDGES)
+    totals = spark.createDataFrame([(1, 10, 0.6), (2, 10, 0.12), (10, 10, 0.2), (1, 11, 0.3), (2, 11, 0.06), (10, 11, 0.6),
+                                    (11, 11, 1.0), (12, 12, 1.0)], TOTALS).repartition("owner")
+    persons = spark.createDataFrame([(1,), (2,)], "owner bigint").repartition("owner")
+    found = company_holder_counts(totals, persons, edges)
+    assert {r.target: (r.holders, r.person_holders, r.direct_holders, r.max_ratio) for r in found.collect()} == {
+        10: (2, 2, 2, 0.6), 11: (3, 2, 1, 0.6)}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning(owner" in line and "target" in line]

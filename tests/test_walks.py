@@ -10,7 +10,7 @@ import pytest
 
 from stakelens.operators.lookthrough import holding_walks, reachability, strongest_chains
 from stakelens.operators.skew import SkewPolicy
-from stakelens.plans.reports import company_holder_counts
+from stakelens.plans.reports import company_holder_counts, holdings_of
 
 EDGES = "src bigint, dst bigint, ratio double"
 TOTALS = "owner bigint, target bigint, ratio double"
@@ -76,3 +76,10 @@ def test_holder_counts_leave_totals_where_they_were_summed(spark):
         10: (2, 2, 2, 0.6), 11: (3, 2, 1, 0.6)}
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert not [line for line in plan.splitlines() if "Exchange hashpartitioning(owner" in line and "target" in line]
+
+
+def test_totals_of_listed_owners_are_not_sorted(spark):
+    totals = spark.createDataFrame([(1, 10, 0.6), (2, 10, 0.12), (10, 11, 0.6), (1, 11, 0.3)], TOTALS).repartition("owner")
+    found = holdings_of(totals, spark.createDataFrame([(1,), (2,), (2,)], "owner bigint"))
+    assert "Sort [" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in found.collect()} == {(1, 10, 0.6), (2, 10, 0.12), (1, 11, 0.3)}

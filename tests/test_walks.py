@@ -44,6 +44,13 @@ def test_walks_and_reach_match_brute_force(spark, skew):
     assert {tuple(r) for r in reachability(edges, 4, skew=skew).collect()} == {(*k, min(v), len(v)) for k, v in reach.items()}
 
 
+def test_ratios_are_multiplied_from_the_owner_on(spark):
+    stakes = [0.1, 0.7, 0.3, 0.9]
+    edges = spark.createDataFrame([(i, i + 1, r) for i, r in enumerate(stakes)], EDGES)
+    found = {(r.owner, r.hops): r.ratio for r in holding_walks(edges, 4).collect()}
+    assert found == {(i, n): math.prod(stakes[i:i + n]) for i in range(4) for n in range(1, 5 - i)}
+
+
 def test_the_last_walks_stay_where_they_are_found(spark):
     edges = spark.createDataFrame([(1, 2, 0.5), (2, 3, 0.5), (3, 2, 0.5)], EDGES)
     # Each further round adds the same steps: the walks found before are not found again.

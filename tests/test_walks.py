@@ -8,7 +8,8 @@ from collections import defaultdict
 
 import pytest
 
-from stakelens.operators.lookthrough import holding_walks, reachability, strongest_chains
+from stakelens.operators.lookthrough import holding_walks, look_through, reachability, strongest_chains
+from stakelens.operators.nesting import flatten_nested, nest_holdings
 from stakelens.operators.skew import SkewPolicy
 from stakelens.plans.reports import company_holder_counts, holdings_of
 
@@ -90,3 +91,15 @@ def test_totals_of_listed_owners_are_not_sorted(spark):
     found = holdings_of(totals, spark.createDataFrame([(1,), (2,), (2,)], "owner bigint"))
     assert "Sort [" not in found._jdf.queryExecution().executedPlan().toString()
     assert {tuple(r) for r in found.collect()} == {(1, 10, 0.6), (2, 10, 0.12), (1, 11, 0.3)}
+
+
+@pytest.mark.parametrize("skew", [SkewPolicy(), SkewPolicy(min_rows=2, buckets=3)])
+@pytest.mark.parametrize("hops", [1, 4])
+def test_nesting_moves_one_row_per_stake(spark, skew, hops):
+    rng = random.Random(11)
+    stakes = {(rng.randrange(12), rng.randrange(9)): rng.choice([0.0, 0.2, 0.5, float("nan")]) for _ in range(20)}
+    edges = spark.createDataFrame([(*k, r) for k, r in stakes.items()], EDGES)
+    rows = look_through(edges, hops, skew=skew, by_stake=True)
+    assert {(r.owner, r.via) for r in rows.collect()} == stakes.keys() and rows.count() == len(stakes)
+    nested = {(r.owner, r.via, r.target, repr(r.ratio)) for r in flatten_nested(nest_holdings(rows)).collect()}
+    assert nested == {(r.owner, r.via, r.target, repr(r.ratio)) for r in look_through(edges, hops, skew=skew).collect()}

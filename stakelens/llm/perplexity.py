@@ -33,7 +33,9 @@ from stakelens.llm.storage import saved
 ORDER = 5
 _BITS = 12  # for each character; characters 4093 apart share a symbol
 _MASK = (1 << _BITS) - 1
-_START, _END = "\x00", "\x01"
+_END = 1  # the symbol for the end of a word; 0 stands for what comes before an n-gram's first word
+#: Characters of text handled at once; a longer text is handled alone.
+_PORTION = 1 << 20
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _FLOOR = float(np.log(2.0 ** -_BITS))
 
@@ -47,30 +49,40 @@ class KneserNey(NamedTuple):
     log_backoff: np.ndarray
 
 
-def in_sequence(words: list[str]) -> list[str]:
-    """A text's words, each behind ``ORDER - 1`` characters that hold the end of the word before it."""
-    before = [f"{w[2 - ORDER:].rjust(ORDER - 2, _START)}{_END}" for w in words[:-1]]
-    return list(map(str.__add__, [_START * (ORDER - 1), *before], words))
+def spelled(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The packed n-grams that end at each character of each word and at its end, and each text's first (one more at the end).
 
-
-def spelled(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The packed n-gram that ends at each character of each word and at its end, and the word's number.
-
-    Words come as ``in_sequence`` gives them.
+    An n-gram reaches back to the start of the word before, and never into another text.
     """
-    text = "".join([f"{w}{_END}" for w in words])
-    chars = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32).astype(np.int64)
-    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    ends = np.cumsum(lengths)
-    inside = np.ones(len(chars), bool)
-    starts = ends - lengths
+    chars = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le", "replace"), np.uint32)
+    blank = (chars == 32) | ((chars >= 9) & (chars <= 13))
+    kept = ~blank
+    kept[1:] |= ~blank[:-1]  # the blank after a word marks its end
+    bounds = np.cumsum([0, *(len(t) + 1 for t in texts)])
+    first = np.concatenate([[0], np.cumsum(kept)])[bounds]
+    symbols = np.where(blank, _END, chars % (_MASK - 2) + 2)[kept].astype(np.int64)
+    grams = symbols.copy()
+    for i in range(1, ORDER):
+        grams[i:] |= symbols[:-i] << _BITS * i
+    ends = np.flatnonzero(symbols == _END)
+    starts = np.concatenate([[0], ends[:-1] + 1])[:len(ends)]
+    before = np.diff(starts, prepend=0)
+    before[np.searchsorted(starts, first[:-1][first[:-1] < first[1:]])] = 0
     for i in range(ORDER - 1):
-        inside[starts + i] = False
-    symbols = np.where(inside | (chars > 1), chars % (_MASK - 2) + 2, chars)
-    symbols[ends - 1] = 1
-    grams = reduce(lambda g, i: (g[:-1] << _BITS) | symbols[i:], range(1, ORDER), symbols) if len(words) else symbols
-    word = np.repeat(np.arange(len(words)), lengths - ORDER + 1)
-    return grams[inside[ORDER - 1:]], word
+        short = (before + i < ORDER - 1) & (starts + i <= ends)
+        grams[starts[short] + i] &= (1 << _BITS * (before[short] + i + 1)) - 1
+    return grams, first
+
+
+def portions(texts: list[str], languages: list[int]) -> Iterator[tuple[int, list[int]]]:
+    """Deals the texts' numbers out by language, in runs of about ``_PORTION`` characters."""
+    numbers: dict[int, list[int]] = {}
+    for i, language in enumerate(languages):
+        numbers.setdefault(language, []).append(i)
+    for language, own in numbers.items():
+        run = np.cumsum([len(texts[i]) for i in own]) // _PORTION
+        for part in np.split(own, np.flatnonzero(np.diff(run)) + 1):
+            yield language, part.tolist()
 
 
 def gram_key(language: np.ndarray, order: int | np.ndarray, gram: np.ndarray) -> np.ndarray:
@@ -86,18 +98,16 @@ def gram_counts(docs: DataFrame, text: Column, language: Column) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words: dict[int, Counter] = {}
-            for text, of in zip(batch.column(0), batch.column(1).to_pylist()):
-                words.setdefault(of, Counter()).update(in_sequence(_WORD.findall(text.as_py() or "")))
-            for of, counter in words.items():
-                listed = list(counter)
-                for low in range(0, len(listed), 1 << 17):
-                    part = listed[low:low + (1 << 17)]
-                    grams, word = spelled(part)
-                    distinct, number = np.unique(grams, return_inverse=True)
-                    n = np.bincount(number, np.array([counter[w] for w in part])[word]).astype(np.int64)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), of)), pa.array(distinct), pa.array(n)],
-                                                     names=["language", "gram", "n"])
+            texts = [t or "" for t in batch.column(0).to_pylist()]
+            found: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+            for of, part in portions(texts, batch.column(1).to_pylist()):
+                found.setdefault(of, []).append(np.unique(spelled([texts[i] for i in part])[0], return_counts=True))
+            for of, counted in found.items():
+                grams, times = map(np.concatenate, zip(*counted))
+                distinct, number = np.unique(grams, return_inverse=True)
+                n = np.bincount(number, times, len(distinct)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), of)), pa.array(distinct), pa.array(n)],
+                                                 names=["language", "gram", "n"])
 
     rows = docs.select(text.alias("text"), language.alias("language"))
     return rows.mapInArrow(count, "language long, gram long, n long").groupBy("language", "gram").agg(
@@ -167,14 +177,12 @@ def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.
     return keys[at] == wanted, values[at].astype(float)
 
 
-def word_log_p(model: KneserNey, language: int, words: list[str]) -> np.ndarray:
-    """The log probability of each word (see ``in_sequence``), backing off where an n-gram was never seen."""
-    grams, word = spelled(words)
-    distinct, number = np.unique(grams, return_inverse=True)
-    log_p, open_ = np.zeros(len(distinct)), np.arange(len(distinct))
-    of = np.full(len(distinct), language)
+def gram_log_p(model: KneserNey, language: int, grams: np.ndarray) -> np.ndarray:
+    """The log probability of each n-gram's last character, backing off where the n-gram was never seen."""
+    log_p, open_ = np.zeros(len(grams)), np.arange(len(grams))
+    of = np.full(len(grams), language)
     for order in range(ORDER, 0, -1):
-        gram = distinct[open_] & ((1 << _BITS * order) - 1)
+        gram = grams[open_] & ((1 << _BITS * order) - 1)
         seen, value = _find(model.grams, model.log_p, gram_key(of[open_], order, gram))
         log_p[open_[seen]] += value[seen]
         open_, gram = open_[~seen], gram[~seen]
@@ -183,7 +191,7 @@ def word_log_p(model: KneserNey, language: int, words: list[str]) -> np.ndarray:
         seen, value = _find(model.contexts, model.log_backoff, gram_key(of[open_], order, gram >> _BITS))
         log_p[open_] += np.where(seen, value, 0.0)
     log_p[open_] += _FLOOR if len(open_) else 0
-    return np.bincount(word, log_p[number], len(words))
+    return log_p
 
 
 def text_figures(text: str, words: list[str]) -> dict[str, int]:
@@ -215,22 +223,23 @@ def score_texts(docs: DataFrame, model: KneserNey, text: Column, language: Colum
     kind = pa.struct([(c, pa.int64()) for c in FIGURES] + [("log_perplexity", pa.float64())])
 
     def score(texts: pa.Array, languages: pa.Array) -> pa.Array:
-        known: dict[int, dict[str, float]] = {}
-        rows = []
-        for low in range(0, len(texts), 512):
-            part = [t.as_py() or "" for t in texts[low:low + 512]]
-            found, of = [_WORD.findall(t) for t in part], languages[low:low + 512].to_pylist()
-            placed = list(map(in_sequence, found))
-            for language in set(of):
-                own = known.setdefault(language, {})
-                new = list(set().union(*(w for w, x in zip(placed, of) if x == language)) - own.keys())
-                own.update(zip(new, word_log_p(sent.value, language, new).tolist()))
-            for text, words, sequence, language in zip(part, found, placed, of):
-                row = text_figures(text, words)
-                total = sum(map(known[language].__getitem__, sequence))
-                row["log_perplexity"] = -total / (row["word_chars"] + len(words)) if words else None
-                rows.append(row)
-        return pa.array(rows, kind)
+        whole = [t or "" for t in texts.to_pylist()]
+        log_perplexity: list[float | None] = [None] * len(whole)
+        known: dict[int, tuple[np.ndarray, np.ndarray]] = {}  # n-grams looked up so far, sorted
+        for language, part in portions(whole, languages.to_pylist()):
+            grams, first = spelled([whole[i] for i in part])
+            lengths, distinct = np.diff(first), np.unique(grams)
+            listed, values = known.get(language, (distinct[:0], np.zeros(0)))
+            seen, log_p = _find(listed, values, distinct)
+            log_p[~seen] = gram_log_p(sent.value, language, distinct[~seen])
+            listed, values = np.concatenate([listed, distinct[~seen]]), np.concatenate([values, log_p[~seen]])
+            order = np.argsort(listed, kind="stable")
+            known[language] = listed[order], values[order]
+            of = np.repeat(np.arange(len(part)), lengths)
+            total = np.bincount(of, log_p[np.searchsorted(distinct, grams)], len(part))
+            for i, length, sum_ in zip(part, lengths.tolist(), total.tolist()):
+                log_perplexity[i] = -sum_ / length if length else None
+        return pa.array([text_figures(t, _WORD.findall(t)) | {"log_perplexity": x} for t, x in zip(whole, log_perplexity)], kind)
 
     udf = F.arrow_udf(score, ", ".join(f"{c} long" for c in FIGURES) + ", log_perplexity double").asNondeterministic()
     return docs.withColumn(result, udf(text, language))

@@ -20,7 +20,7 @@ from stakelens.llm.language import train as train_languages
 from stakelens.llm.lines import remove_repeated_lines
 from stakelens.llm.mixing import mix_sources
 from stakelens.llm.passages import remove_repeated_passages
-from stakelens.llm.perplexity import hash_arrays, judge_texts
+from stakelens.llm.perplexity import ORDER, hash_arrays, judge_texts, spelled
 from stakelens.llm.sharding import text_shards
 from stakelens.llm.similar import similar_documents
 
@@ -292,6 +292,20 @@ def test_words_out_of_order_surprise(spark):
     assert all(found[i].kept == (i < 80) for i in range(84))
 
 
+def test_grams_reach_back_to_the_word_before():
+    rng = random.Random(4)
+    texts = ["", " \t", *("".join(rng.choices("ab cß\n\t😀\x1f", k=rng.randrange(14))) for _ in range(200)), ""]
+    grams, first = spelled(texts)
+    for i, text in enumerate(texts):
+        expected, last = [], []
+        for word in SPACE.findall(text):
+            own = [ord(c) % 4093 + 2 for c in word] + [1]
+            seen = [0] * ORDER + last + own
+            expected += [sum(x << 12 * k for k, x in enumerate(seen[len(seen) - len(own) + j::-1][:ORDER])) for j in range(len(own))]
+            last = own
+        assert grams[first[i]:first[i + 1]].tolist() == expected
+
+
 def test_every_gram_keeps_its_own_value(spark):
     grams = spark.range(50_000).selectExpr("id % 3 as language", "5 as level", "id as gram", "double(id) as value")
     model = hash_arrays(grams, grams)

@@ -8,7 +8,7 @@ from collections import defaultdict
 
 import pytest
 
-from stakelens.operators.lookthrough import holding_walks, look_through, reachability, strongest_chains
+from stakelens.operators.lookthrough import direct_and_indirect, holding_walks, look_through, reachability, strongest_chains
 from stakelens.operators.nesting import flatten_nested, nest_holdings
 from stakelens.operators.skew import SkewPolicy
 from stakelens.plans.reports import company_holder_counts, holdings_of
@@ -103,3 +103,11 @@ def test_nesting_moves_one_row_per_stake(spark, skew, hops):
     assert {(r.owner, r.via) for r in rows.collect()} == stakes.keys() and rows.count() == len(stakes)
     nested = {(r.owner, r.via, r.target, repr(r.ratio)) for r in flatten_nested(nest_holdings(rows)).collect()}
     assert nested == {(r.owner, r.via, r.target, repr(r.ratio)) for r in look_through(edges, hops, skew=skew).collect()}
+
+
+def test_the_total_is_the_sum_of_its_two_parts(spark):
+    rng = random.Random(5)
+    stakes = {(rng.randrange(12), rng.randrange(12)): rng.random() for _ in range(50)}
+    rows = direct_and_indirect(spark.createDataFrame([(*k, r) for k, r in stakes.items()], EDGES), 4).collect()
+    assert all(r.total_ratio == r.direct_ratio + r.indirect_ratio for r in rows)
+    assert {(r.owner, r.target): r.direct_ratio for r in rows if r.has_direct} == stakes
